@@ -238,3 +238,175 @@ CATEGORY_KEY_CONFLICTS = _with([CATEGORY_DIM], """SELECT key, COUNT(*) AS rows,
   COUNT(DISTINCT COALESCE(value, chr(0) || 'null')) > 1 AS conflicting
 FROM dim_rows WHERE key IS NOT NULL AND key <> ''
 GROUP BY key HAVING COUNT(*) > 1""")
+
+
+# ---------------------------------------------------------------- live flow
+
+LIVE_MESSAGES = f"""live_msgs AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic_partition, topic_offset) AS _dup
+    FROM live_events) WHERE _dup = 1),
+live_ledger AS (
+  SELECT topic_partition, topic_offset, msg_ts, CustomerID, InvoiceNo, InvoiceDate, UnitPrice,
+    Description,
+    CASE WHEN Quantity >= 0 THEN 2 * Quantity ELSE Quantity END AS Quantity,
+    CASE WHEN Quantity >= 0 THEN 0 ELSE -Quantity END AS QuantityCanceled
+  FROM live_msgs WHERE {_present('Description')} AND {_present('CustomerID')})"""
+
+LIVE_CATEGORISED = """live_cat AS (
+  SELECT l.*, COALESCE(d.category, 0) AS Category,
+    (l.UnitPrice * l.Quantity)::DOUBLE AS amount
+  FROM live_ledger l LEFT JOIN (SELECT key, category FROM dim WHERE category IS NOT NULL) d
+    ON d.key = l.Description
+  WHERE l.Quantity - l.QuantityCanceled > 0)"""
+
+LIVE_STATS = f"""live_stats AS (
+  SELECT CustomerID, InvoiceDate,
+    COUNT(*) OVER w AS Count,
+    MIN(amount) OVER w AS Min,
+    GREATEST(MAX(amount) OVER w, 0.0) AS Max,
+    SUM(amount::DECIMAL(38,10)) OVER w AS s_all,
+{_CATEG_SUMS}
+  FROM live_cat
+  WINDOW w AS (PARTITION BY CustomerID ORDER BY msg_ts, topic_partition, topic_offset
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
+
+LIVE_FEATURES = _with([LIVE_MESSAGES, CATEGORY_DIM, LIVE_CATEGORISED, LIVE_STATS], f"""SELECT
+  CustomerID, Count, to_timestamp(InvoiceDate) AS InvoiceDate, Min, Max,
+  s_all::DOUBLE / Count AS Mean, s_all::DOUBLE AS Sum,
+{_CATEG_COLS},
+  0 AS QuantityCanceled, {_churn(42)} AS Churn
+FROM live_stats""")
+
+QUANTITY_LEDGER_LIVE = _with([LIVE_MESSAGES], """SELECT topic_partition, topic_offset,
+  CustomerID, InvoiceNo, Description, Quantity, QuantityCanceled FROM live_ledger""")
+
+CATEGORY_JOIN_DEFAULT = _with([LIVE_MESSAGES, CATEGORY_DIM, LIVE_CATEGORISED], """SELECT
+  topic_partition, topic_offset, CustomerID, Description, Category FROM live_cat""")
+
+TIMESTAMP_CONVERT = _with([LIVE_MESSAGES], """SELECT topic_partition, topic_offset,
+  to_timestamp(InvoiceDate) AS invoice_ts, make_timestamptz(currentTs * 1000) AS current_ts
+FROM live_msgs""")
+
+# ---------------------------------------------------------------- serving
+
+_SERVED = ["Count", "Sum", "Min", "Max", "Mean", "categ_0", "categ_1", "categ_2", "categ_3",
+           "categ_4", "QuantityCanceled", "Churn"]
+_SERVED_TYPES = {"Count": "BIGINT", "QuantityCanceled": "INTEGER", "Churn": "INTEGER"}
+
+
+def _zero_filled(prefix: str) -> str:
+    return ", ".join(f"COALESCE({prefix}{c}, 0)::{_SERVED_TYPES.get(c, 'DOUBLE')} AS {c}"
+                     for c in _SERVED)
+
+
+def _nearest(model: str, source: str, keys: list[str]) -> str:
+    """Nearest center per row of ``source`` (identified by ``keys``), ties to the lowest segment."""
+    dist = " + ".join(f"(COALESCE(s.{c}, 0) - m.center[{i + 1}]) ** 2"
+                      for i, c in enumerate(["Mean", "categ_0", "categ_1", "categ_2", "categ_3",
+                                             "categ_4"]))
+    key_list = ", ".join(keys)
+    key_sel = ", ".join(f"s.{k}" for k in keys)
+    return f"""nearest AS (
+  SELECT {key_list}, segment, sqrt(d2) AS distance FROM (
+    SELECT {key_sel}, m.segment, {dist} AS d2,
+      row_number() OVER (PARTITION BY {key_sel} ORDER BY {dist}, m.segment) AS _rn
+    FROM {source} s, (SELECT DISTINCT segment, center FROM segment_model
+                      WHERE model_name = '{model}') m) WHERE _rn = 1)"""
+
+
+_LIVE_DISTINCT = """live_msgs AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic_partition, topic_offset) AS _dup
+    FROM live_events) WHERE _dup = 1)"""
+
+ONLINE_FEATURE_JOIN = _with(_TRAINING_CHAIN + [_LATEST, _LIVE_DISTINCT], f"""SELECT
+  e.topic_partition, e.topic_offset, e.CustomerID, {_zero_filled('l.')}
+FROM live_msgs e LEFT JOIN latest l ON l.CustomerID = e.CustomerID""")
+
+_ASOF = """asof_rows AS (
+  SELECT e.topic_partition, e.topic_offset, f.available_at, f.Count, f.Sum, f.Min, f.Max,
+    f.Mean, f.categ_0, f.categ_1, f.categ_2, f.categ_3, f.categ_4, f.QuantityCanceled, f.Churn
+  FROM live_msgs e LEFT JOIN (
+    SELECT * FROM (
+      SELECT e2.topic_partition AS tp, e2.topic_offset AS tof, f2.*,
+        row_number() OVER (PARTITION BY e2.topic_partition, e2.topic_offset
+                           ORDER BY f2.available_at DESC, f2.Count DESC) AS _rn
+      FROM live_msgs e2 JOIN features f2
+        ON f2.CustomerID = e2.CustomerID AND f2.available_at <= make_timestamptz(e2.currentTs * 1000))
+    WHERE _rn = 1) f ON f.tp = e.topic_partition AND f.tof = e.topic_offset)"""
+
+FEATURE_ASOF_JOIN = _with(_TRAINING_CHAIN + [_LIVE_DISTINCT, _ASOF], f"""SELECT
+  a.topic_partition, a.topic_offset, e.CustomerID, a.available_at, {_zero_filled('a.')}
+FROM asof_rows a JOIN live_msgs e USING (topic_partition, topic_offset)""")
+
+_EVENT_COLS = ("e.topic_partition, e.topic_offset, e.InvoiceNo, to_timestamp(e.InvoiceDate) AS "
+               "InvoiceDate, e.Quantity, e.UnitPrice, e.Description, e.CustomerID, e.Country, "
+               "e.currentTs")
+
+SCORE_EVENTS = _with(
+    _TRAINING_CHAIN + [_LATEST, _LIVE_DISTINCT, f"""scored_in AS (
+  SELECT e.*, {_zero_filled('l.')}
+  FROM live_msgs e LEFT JOIN latest l ON l.CustomerID = e.CustomerID)""",
+                       _nearest("segments_a", "scored_in", ["topic_partition", "topic_offset"])],
+    f"""SELECT {_EVENT_COLS}, {', '.join('e.' + c for c in _SERVED)},
+  n.segment::DOUBLE AS prediction, 1717977600000::BIGINT AS predictionTs
+FROM scored_in e JOIN nearest n USING (topic_partition, topic_offset)""")
+
+SEGMENT_SCORE = _with(_TRAINING_CHAIN + [_LATEST, _nearest("segments_a", "latest", ["CustomerID"])],
+                      "SELECT CustomerID, segment, distance FROM nearest")
+
+SEGMENT_COUNTS_PER_MINUTE = f"""SELECT make_timestamptz((currentTs // 60000) * 60000 * 1000) AS window_start,
+  prediction::INTEGER AS segment, COUNT(*) AS events
+FROM ({SCORE_EVENTS}) GROUP BY 1, 2"""
+
+# ---------------------------------------------------------------- latency monitor
+
+SCORED_TIMES = """sc_msgs AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic_partition, topic_offset) AS _dup
+    FROM scored_events) WHERE _dup = 1),
+sc_base AS (
+  SELECT *, epoch_ms(msg_ts) AS msg_ms,
+    CASE WHEN currentTs >= 0 THEN currentTs
+         WHEN currentTs IS NULL THEN epoch_ms(msg_ts)
+         WHEN topic_offset = MIN(topic_offset) OVER (PARTITION BY topic_partition)
+           THEN epoch_ms(msg_ts) END AS base
+  FROM sc_msgs),
+sc_timed AS (
+  SELECT *, COALESCE(base, MAX(base) OVER (PARTITION BY topic_partition ORDER BY topic_offset
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS event_ms
+  FROM sc_base)"""
+
+
+def _graced(partition: str) -> str:
+    part = f"PARTITION BY {partition} " if partition else ""
+    return f"""sc_graced AS (
+  SELECT *, (event_ms // 60000) * 60000 AS ws,
+    MAX(event_ms) OVER ({part}ORDER BY msg_ts, topic_partition, topic_offset
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_ms
+  FROM sc_timed),
+sc_kept AS (
+  SELECT * FROM sc_graced WHERE NOT (ws + 60000 <= stream_ms - 300000) AND currentTs IS NOT NULL)"""
+
+
+EVENT_TIME_ASSIGN = _with([SCORED_TIMES], "SELECT topic_partition, topic_offset, event_ms FROM sc_timed")
+
+LATE_EVENT_FILTER = _with([SCORED_TIMES, _graced("")], """SELECT topic_partition, topic_offset,
+  make_timestamptz(ws * 1000) AS window_start, (ws + 60000 <= stream_ms - 300000) AS dropped
+FROM sc_graced""")
+
+LATENCY_PER_MINUTE = _with([SCORED_TIMES, _graced("")], """SELECT
+  make_timestamptz(ws * 1000) AS window_start, make_timestamptz((ws + 60000) * 1000) AS window_end,
+  COUNT(*) AS count, SUM(predictionTs - currentTs)::BIGINT AS sum,
+  SUM(predictionTs - currentTs)::DOUBLE / COUNT(*) AS avgTime
+FROM sc_kept GROUP BY ws""")
+
+LATENCY_PER_MINUTE_BY_MODEL = _with([SCORED_TIMES, _graced("model_name")], """SELECT model_name,
+  make_timestamptz(ws * 1000) AS window_start, make_timestamptz((ws + 60000) * 1000) AS window_end,
+  COUNT(*) AS count, SUM(predictionTs - currentTs)::BIGINT AS sum,
+  SUM(predictionTs - currentTs)::DOUBLE / COUNT(*) AS avgTime
+FROM sc_kept GROUP BY model_name, ws""")
+
+METRICS_RANGE_QUERY = ("SELECT * FROM (" + LATENCY_PER_MINUTE + ") WHERE epoch_ms(window_start) "
+                       "BETWEEN 1717200000000 AND 1717372800000 ORDER BY window_start")

@@ -173,3 +173,188 @@ def raw_line_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> Dat
                       F.filter(F.array(F.when(desc_ok & F.col("Category").isNull(),
                                               F.lit("no_category"))), lambda x: x.isNotNull())))
     return with_cat.select("topic_partition", "topic_offset", F.explode(reasons).alias("reason"))
+
+
+# ---------------------------------------------------------------- live flow
+
+def live_flow(spark: SparkSession, tables_dir: str, options: FlowOptions = FlowOptions()):
+    from tillflow.plans.live import LiveFlow
+    return LiveFlow(read_table(spark, tables_dir, "live_events"),
+                    read_table(spark, tables_dir, "desc_categories"), options)
+
+
+def live_features_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-customer feature changelog of the live flow."""
+    return live_flow(spark, tables_dir).changelog
+
+
+def quantity_ledger_live_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live flow's stateless per-line ledger."""
+    from tillflow.plans.live import live_ledger_rows
+    return live_ledger_rows(read_table(spark, tables_dir, "live_events"))
+
+
+def category_join_default_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live ledger rows with net quantity > 0 and their untrimmed-description category."""
+    from tillflow.plans.live import live_ledger_rows
+    rows = ledger.net_positive(live_ledger_rows(read_table(spark, tables_dir, "live_events")))
+    dim = cat_ops.category_dimension(read_table(spark, tables_dir, "desc_categories"))
+    return cat_ops.join_category_exact(rows, dim).select(
+        "topic_partition", "topic_offset", "CustomerID", "Description", "Category")
+
+
+def timestamp_convert_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live lines' epoch-second dates and epoch-ms production times as timestamps."""
+    msgs = clean.distinct_messages(read_table(spark, tables_dir, "live_events")
+                                   .select("topic_partition", "topic_offset", "InvoiceDate", "currentTs"))
+    return msgs.select("topic_partition", "topic_offset",
+                       F.timestamp_seconds("InvoiceDate").alias("invoice_ts"),
+                       F.timestamp_millis("currentTs").alias("current_ts"))
+
+
+def distinct_customers_per_day_approx_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and approximate distinct customers per UTC day of the live feed."""
+    msgs = clean.distinct_messages(clean.drop_missing_keys(
+        read_table(spark, tables_dir, "live_events")
+        .select("topic_partition", "topic_offset", "Description", "CustomerID", "currentTs")))
+    return (msgs.groupBy(F.to_date(F.timestamp_millis("currentTs")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.approx_count_distinct("CustomerID", 0.01).alias("customers_approx")))
+
+
+# ---------------------------------------------------------------- serving
+
+DEFAULT_MODEL = "segments_a"
+
+
+def _model(spark: SparkSession, tables_dir: str, model_name: str):
+    from tillflow.operators.scoring import load_model
+    return load_model(read_table(spark, tables_dir, "segment_model"), model_name)
+
+
+def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.latest_per_customer(training_flow(spark, tables_dir).changelog)
+
+
+def online_feature_join_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each live message with its customer's current 12 features (zeros if unknown)."""
+    from tillflow.operators.asof import online_feature_join
+    msgs = clean.distinct_messages(read_table(spark, tables_dir, "live_events")
+                                   .select("topic_partition", "topic_offset", "CustomerID"))
+    return online_feature_join(msgs, _latest(spark, tables_dir))
+
+
+def feature_asof_join_from_tables(spark: SparkSession, tables_dir: str,
+                                  inclusive: bool = True) -> DataFrame:
+    """Each live message with the newest feature row available at its production time."""
+    from tillflow.operators.asof import feature_asof_join
+    msgs = clean.distinct_messages(read_table(spark, tables_dir, "live_events")
+                                   .select("topic_partition", "topic_offset", "CustomerID", "currentTs"))
+    out = feature_asof_join(msgs, "currentTs", training_flow(spark, tables_dir).changelog_with_source,
+                            inclusive)
+    return out.drop("currentTs")
+
+
+def score_events_from_tables(spark: SparkSession, tables_dir: str,
+                             model_name: str = DEFAULT_MODEL, clock_ms: int = 1717977600000) -> DataFrame:
+    """Prediction records for every live message; predictionTs is ``clock_ms``."""
+    from tillflow.plans.serving import score_events
+    return score_events(read_table(spark, tables_dir, "live_events"), _latest(spark, tables_dir),
+                        _model(spark, tables_dir, model_name), F.lit(clock_ms))
+
+
+def score_events_replay_from_tables(spark: SparkSession, tables_dir: str,
+                                    model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Point-in-time prediction records for every live message."""
+    from tillflow.plans.serving import score_events_replay
+    return score_events_replay(read_table(spark, tables_dir, "live_events"),
+                               training_flow(spark, tables_dir).changelog_with_source,
+                               _model(spark, tables_dir, model_name))
+
+
+def segment_score_from_tables(spark: SparkSession, tables_dir: str,
+                              model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Segment and distance of every customer in the online feature table."""
+    from tillflow.operators.scoring import score
+    scored = score(_latest(spark, tables_dir), _model(spark, tables_dir, model_name))
+    return scored.select("CustomerID", "segment", "distance")
+
+
+def predict_payload_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model request body for each customer's current features."""
+    from tillflow.operators.scoring import predict_payload
+    return _latest(spark, tables_dir).select("CustomerID", predict_payload().alias("payload"))
+
+
+def segment_counts_per_minute_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live events per predicted segment and minute of production time."""
+    scored = score_events_from_tables(spark, tables_dir, DEFAULT_MODEL)
+    minute = F.timestamp_millis(F.floor(F.col("currentTs") / 60000).cast("long") * 60000)
+    return (scored.groupBy(minute.alias("window_start"),
+                           F.col("prediction").cast("int").alias("segment"))
+            .agg(F.count(F.lit(1)).alias("events")))
+
+
+# ---------------------------------------------------------------- latency monitor
+
+DEFAULT_LO_MS = 1717200000000
+DEFAULT_HI_MS = 1717372800000
+
+
+def _timed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillflow.operators.latency import event_time
+    msgs = read_table(spark, tables_dir, "scored_events")
+    return event_time(msgs)
+
+
+def event_time_assign_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event time of each prediction message, with the monitor's fallbacks."""
+    return _timed(spark, tables_dir).select("topic_partition", "topic_offset", "event_ms")
+
+
+def late_event_filter_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prediction message's window and whether the grace rule drops it."""
+    from tillflow.operators.latency import grace_filter
+    graced = grace_filter(_timed(spark, tables_dir))
+    return graced.select("topic_partition", "topic_offset",
+                         F.timestamp_millis("window_start_ms").alias("window_start"), "dropped")
+
+
+def latency_per_minute_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency count, sum and mean per one-minute event-time window."""
+    from tillflow.operators.latency import grace_filter, kept_rows, latency_windows
+    return latency_windows(kept_rows(grace_filter(_timed(spark, tables_dir))))
+
+
+def latency_per_minute_by_model_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency per minute and model, each model's stream with its own stream time."""
+    from tillflow.operators.latency import grace_filter, kept_rows, latency_windows
+    graced = grace_filter(_timed(spark, tables_dir), stream_keys=["model_name"])
+    return latency_windows(kept_rows(graced), group_keys=["model_name"])
+
+
+def latency_quantiles_per_minute_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 latency per minute."""
+    from tillflow.operators.latency import grace_filter, kept_rows, latency_quantiles
+    return latency_quantiles(kept_rows(grace_filter(_timed(spark, tables_dir))))
+
+
+def metrics_range_query_from_tables(spark: SparkSession, tables_dir: str,
+                                    lo_ms: int = DEFAULT_LO_MS, hi_ms: int = DEFAULT_HI_MS) -> DataFrame:
+    """Stored latency windows starting within [lo_ms, hi_ms]."""
+    from tillflow.operators.latency import range_query
+    return range_query(latency_per_minute_from_tables(spark, tables_dir), lo_ms, hi_ms)
+
+
+def metrics_to_json_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each latency window as the metrics endpoint's JSON object."""
+    from tillflow.operators.latency import window_json
+    w = latency_per_minute_from_tables(spark, tables_dir)
+    return w.select("window_start", window_json(w).alias("json"))
+
+
+def latency_report_from_tables(spark: SparkSession, tables_dir: str,
+                               lo_ms: int = DEFAULT_LO_MS, hi_ms: int = DEFAULT_HI_MS) -> DataFrame:
+    """The JSON array answer to a latency request for [lo_ms, hi_ms]."""
+    from tillflow.operators.latency import report
+    return report(latency_per_minute_from_tables(spark, tables_dir), lo_ms, hi_ms)
