@@ -15,6 +15,9 @@ MONEY = "decimal(38,10)"
 FEATURE_COLUMNS = ["CustomerID", "Count", "InvoiceDate", "Min", "Max", "Mean", "Sum",
                    "categ_0", "categ_1", "categ_2", "categ_3", "categ_4",
                    "QuantityCanceled", "Churn"]
+FEATURE_SCHEMA = ("CustomerID string, Count long, InvoiceDate timestamp, Min double, Max double, "
+                  "Mean double, Sum double, categ_0 double, categ_1 double, categ_2 double, "
+                  "categ_3 double, categ_4 double, QuantityCanceled int, Churn int")
 # The twelve served features, in the order the prediction record lists them.
 SERVED_FEATURES = ["Count", "Sum", "Min", "Max", "Mean", "categ_0", "categ_1", "categ_2",
                    "categ_3", "categ_4", "QuantityCanceled", "Churn"]

@@ -72,6 +72,18 @@ def decode_one_hot(reply: Column, width: int = 11) -> Column:
     return F.when(pos == 0, F.lit(0.0)).otherwise((F.lit(width) - pos).cast("double"))
 
 
+def read_replies(replies: DataFrame, reply_col: str = "reply", width: int = 11
+                 ) -> tuple[DataFrame, DataFrame]:
+    """Split model replies into (decoded, quarantine): replies shorter than ``width``
+    cannot be read and go to quarantine; the others get ``prediction``."""
+    short = F.coalesce(F.size(F.col(reply_col)), F.lit(-1)) < width
+    decoded = (replies.filter(~short)
+               .withColumn("prediction", decode_one_hot(F.col(reply_col), width))
+               .drop(reply_col))
+    quarantine = replies.filter(short).withColumn("reason", F.lit("short_reply"))
+    return decoded, quarantine
+
+
 def predict_payload(inputs: list[Column] | None = None) -> Column:
     """The model request body ``{"instances": [[Mean, categ_0, ..., categ_4]]}``."""
     vec = F.array(*(inputs or [F.col(c).cast("double") for c in MODEL_INPUTS]))
@@ -102,7 +114,46 @@ def members(points: DataFrame, model: SegmentModel, inputs: list[str]) -> DataFr
 
 
 def points_of(features_df: DataFrame, inputs: list[str] | None = None) -> DataFrame:
-    """Model input vectors of customer feature rows, written once to cut lineage when
-    a checkpoint folder is configured, because Lloyd's rounds read them repeatedly."""
+    """Model input vectors of customer feature rows."""
     cols = inputs or MODEL_INPUTS
     return features_df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+
+
+def refine(points: DataFrame, model: SegmentModel, rounds: int,
+           inputs: list[str] | None = None) -> SegmentModel:
+    """``rounds`` Lloyd rounds from ``model``'s centers."""
+    cols = inputs or MODEL_INPUTS
+    for _ in range(rounds):
+        model = lloyd_round(points, model, cols)
+    return model
+
+
+def fit(points: DataFrame, start: SegmentModel, name: str, max_rounds: int = 500,
+        inputs: list[str] | None = None, tol: float = 1e-12) -> SegmentModel:
+    """Lloyd rounds from ``start`` until no center moves (or ``max_rounds``).
+
+    Each round never raises the total squared distance, so the fitted model is at
+    least as good as its start and as any fixed number of rounds from it; at the
+    fixed point every center with members is the mean of its members."""
+    cols = inputs or MODEL_INPUTS
+    model = SegmentModel(name, start.centers)
+    for _ in range(max_rounds):
+        moved = lloyd_round(points, model, cols)
+        if _same_centers(moved, model, tol):
+            return moved
+        model = moved
+    return model
+
+
+def _same_centers(a: SegmentModel, b: SegmentModel, tol: float) -> bool:
+    for (_, ca), (_, cb) in zip(a.centers, b.centers):
+        for x, y in zip(ca, cb):
+            if abs(x - y) > tol * max(1.0, abs(x), abs(y)):
+                return False
+    return True
+
+
+def model_rows(model: SegmentModel, spark) -> DataFrame:
+    """A model as rows of the model table (model_name, segment, center)."""
+    return spark.createDataFrame([(model.name, s, list(c)) for s, c in model.centers],
+                                 "model_name string, segment int, center array<double>")

@@ -358,3 +358,107 @@ def latency_report_from_tables(spark: SparkSession, tables_dir: str,
     """The JSON array answer to a latency request for [lo_ms, hi_ms]."""
     from tillflow.operators.latency import report
     return report(latency_per_minute_from_tables(spark, tables_dir), lo_ms, hi_ms)
+
+
+# ---------------------------------------------------------------- models and search
+
+def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model input vectors of the online feature table, checkpointed to the shared
+    checkpoint folder because the model rounds read them many times."""
+    from tillflow.operators.scoring import points_of
+    from tillflow.session import checkpoint_root
+    checkpoint_root(spark)
+    return points_of(_latest(spark, tables_dir)).checkpoint(eager=True)
+
+
+def segment_lloyd_refine_from_tables(spark: SparkSession, tables_dir: str,
+                                     model_name: str = DEFAULT_MODEL, rounds: int = 10) -> DataFrame:
+    """A served model refined by ``rounds`` center-update rounds, with member counts."""
+    from tillflow.operators.features import MODEL_INPUTS
+    from tillflow.operators.scoring import members, refine
+    pts = _points(spark, tables_dir)
+    model = refine(pts, _model(spark, tables_dir, model_name), rounds)
+    return members(pts, model, MODEL_INPUTS)
+
+
+def segment_model_fit_from_tables(spark: SparkSession, tables_dir: str,
+                                  start_model: str = DEFAULT_MODEL,
+                                  new_name: str = "segments_fit",
+                                  output_path: str | None = None) -> DataFrame:
+    """Fit an 11-segment model on current customer features and save it under
+    ``new_name`` in the model table at ``output_path`` (a fresh folder below the
+    checkpoint root when not given)."""
+    from tillflow.operators.features import MODEL_INPUTS
+    from tillflow.operators.scoring import fit, members, model_rows
+    from tillflow.session import new_work_dir
+    pts = _points(spark, tables_dir)
+    model = fit(pts, _model(spark, tables_dir, start_model), new_name)
+    target = output_path or new_work_dir(spark, "segment_models")
+    model_rows(model, spark).write.mode("append").parquet(target)
+    return members(pts, model, MODEL_INPUTS)
+
+
+def fuzzy_name_search_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature names matching each search request, best first, with the 'all' fallback."""
+    from tillflow.operators.search import catalog_names, fuzzy_search
+    names = catalog_names(read_table(spark, tables_dir, "feature_catalog"))
+    return fuzzy_search(read_table(spark, tables_dir, "search_requests"), names)
+
+
+# ---------------------------------------------------------------- sinks, archives, generation
+
+LIVE_EVENT_COLUMNS = ["topic_partition", "topic_offset", "msg_ts", "InvoiceNo", "InvoiceDate",
+                      "Quantity", "UnitPrice", "Description", "CustomerID", "Country", "currentTs"]
+
+
+def topic_sink_from_tables(spark: SparkSession, tables_dir: str, topic: str = "customer_features",
+                           schema_id: int = 1) -> DataFrame:
+    """Feature changelog rows encoded as framed messages for the feature topic."""
+    from tillflow.sources.topic import encode_feature_messages
+    return encode_feature_messages(training_flow(spark, tables_dir).changelog, topic, schema_id)
+
+
+def parquet_archive_from_tables(spark: SparkSession, tables_dir: str, source: str = "live_events",
+                                target: str | None = None, max_records: int = 100_000) -> DataFrame:
+    """Archive a topic table into per-partition Parquet folders and read it back."""
+    from tillflow.session import new_work_dir
+    from tillflow.sources.archive import archive_topic, read_topic_archive
+    table = read_table(spark, tables_dir, source)
+    out = target or new_work_dir(spark, "topic_archive")
+    archive_topic(table, out, max_records)
+    return read_topic_archive(spark, out, table.columns)
+
+
+def parquet_time_partitioned_from_tables(spark: SparkSession, tables_dir: str,
+                                         target: str | None = None, seconds: int = 10) -> DataFrame:
+    """Archive the feature changelog by time bucket of InvoiceDate and read it back."""
+    from tillflow.session import new_work_dir
+    from tillflow.sources.archive import archive_by_time_bucket, read_time_bucket_archive
+    out = target or new_work_dir(spark, "feature_archive")
+    archive_by_time_bucket(training_flow(spark, tables_dir).changelog, out, seconds=seconds)
+    return read_time_bucket_archive(spark, out).select(*features.FEATURE_COLUMNS, "bucket_start")
+
+
+def synth_table_from_tables(spark: SparkSession, tables_dir: str, spec_name: str = "shop_line",
+                            n: int | None = None, seed: int = 42) -> DataFrame:
+    """Synthetic rows of a field specification; by default as many rows as the live
+    feed table holds, so the load grows with the data."""
+    from tillflow.sources.synth import load_spec, synth_table
+    fields = load_spec(read_table(spark, tables_dir, "field_specs"), spec_name)
+    rows = n if n is not None else read_table(spark, tables_dir, "live_events").count()
+    return synth_table(spark, fields, rows, seed).drop("id")
+
+
+def feature_job_from_tables(spark: SparkSession, tables_dir: str, run_training: bool = True,
+                            run_live: bool = True) -> DataFrame:
+    """The feature job over the tables, its two outputs read back and tagged by flow."""
+    from tillflow.plans.feature_job import FeatureJobArgs, run_feature_job
+    from tillflow.session import new_work_dir
+    work = new_work_dir(spark, "feature_job")
+    args = FeatureJobArgs(
+        training_input=f"{tables_dir}/invoice_lines.parquet",
+        live_input=f"{tables_dir}/live_events.parquet",
+        categories=f"{tables_dir}/desc_categories.parquet",
+        training_output=f"{work}/training", live_output=f"{work}/live",
+        run_training=run_training, run_live=run_live)
+    return run_feature_job(spark, args)

@@ -47,10 +47,13 @@ class TrainingFlow:
     """Lazily built stages of the training flow over raw lines and category rows."""
 
     def __init__(self, lines: DataFrame, category_source: DataFrame,
-                 options: FlowOptions = FlowOptions()):
+                 options: FlowOptions = FlowOptions(), position: Column | None = None):
+        """``position`` is a long that grows along arrival order within a customer,
+        used to cut hot customers into chunks (default: ingest time in microseconds)."""
         self.lines = lines
         self.category_source = category_source
         self.options = options
+        self.position = position if position is not None else F.unix_micros(F.col("ingest_ts"))
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -64,7 +67,7 @@ class TrainingFlow:
         present = clean.drop_missing_keys(raw)
         typed = clean.typed_raw_fields(present)
         chunked, chunking = assign_chunks(
-            typed, ["CustomerID"], F.unix_micros(F.col("ingest_ts")),
+            typed, ["CustomerID"], self.position,
             rows_per_chunk=self.options.rows_per_chunk, max_hot_keys=self.options.max_hot_keys)
         clustered = chunked.repartition("CustomerID", CHUNK)
         unique = clean.distinct_messages(clustered, ["CustomerID", CHUNK])
