@@ -81,3 +81,32 @@ def ensure_dir(path: str) -> None:
     """Create a folder on the local file system; remote stores need none."""
     if is_local_path(path):
         os.makedirs(local_fs_path(path), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tillflow`` importable in Python workers (for the operators that run
+    pandas code in tasks): zip the package once per session into the shared
+    checkpoint folder and add it with ``addPyFile``."""
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = new_work_dir(spark, "pyfiles")
+    local_dir = local_fs_path(target_dir)
+    if not is_local_path(target_dir):
+        local_dir = os.path.join("/tmp", f"tillflow-pyfiles-{uuid.uuid4().hex}")
+    os.makedirs(local_dir, exist_ok=True)
+    archive = os.path.join(local_dir, "tillflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -1,0 +1,188 @@
+"""Per-key state of the feature flows for ``applyInPandasWithState``.
+
+Streams cannot re-read earlier rows, so the running windows of the batch flows
+become state: the training flow keeps, per customer, its ledger by stock code,
+its running statistics and the latest cancelled quantity per description.
+Both stages share the customer key, so they are one stateful operator.  The
+state is a JSON text per key (a few hundred bytes per product of a customer) and
+never expires, like the jobs it replaces.
+
+Inside a micro-batch a key's rows arrive unsorted and in pieces; they are
+concatenated and sorted by arrival order before they update the state.
+Money sums use decimals rounded to 10 places, as the batch flows do, so stream
+and batch results agree.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
+
+N_CATEGORIES = 5
+_TEN_PLACES = Decimal("1E-10")
+_NULL_KEY = "\u0000null"
+
+
+def _money(x: float) -> Decimal:
+    return Decimal(repr(float(x))).quantize(_TEN_PLACES, rounding=ROUND_HALF_UP)
+
+
+class CustomerStats:
+    """Running Count, Min, Max, Sum and per-category sums and counts of amounts."""
+
+    def __init__(self, data: dict | None = None):
+        d = data or {}
+        self.count = d.get("count", 0)
+        self.min = d.get("min")
+        self.max = d.get("max")
+        self.sum = Decimal(d.get("sum", "0"))
+        self.cat_sum = [Decimal(x) for x in d.get("cat_sum", ["0"] * N_CATEGORIES)]
+        self.cat_n = d.get("cat_n", [0] * N_CATEGORIES)
+        self.qc = d.get("qc", {})
+        self.qc_total = d.get("qc_total", 0)
+
+    def to_json(self) -> dict:
+        return {"count": self.count, "min": self.min, "max": self.max, "sum": str(self.sum),
+                "cat_sum": [str(x) for x in self.cat_sum], "cat_n": self.cat_n,
+                "qc": self.qc, "qc_total": self.qc_total}
+
+    def add(self, amount: float, category: int, description: str | None, cancelled: int) -> dict:
+        self.count += 1
+        self.min = amount if self.min is None else min(self.min, amount)
+        self.max = amount if self.max is None else max(self.max, amount)
+        m = _money(amount)
+        self.sum += m
+        if 0 <= category < N_CATEGORIES:
+            self.cat_sum[category] += m
+            self.cat_n[category] += 1
+        d = _NULL_KEY if description is None else description
+        self.qc_total += cancelled - self.qc.get(d, 0)
+        self.qc[d] = cancelled
+        total = float(self.sum)
+        return {
+            "Count": self.count, "Min": float(self.min), "Max": max(float(self.max), 0.0),
+            "Mean": total / self.count, "Sum": total,
+            **{f"categ_{k}": (float(self.cat_sum[k]) / self.cat_n[k] if self.cat_n[k] else 0.0)
+               for k in range(N_CATEGORIES)},
+            "QuantityCanceled": int(self.qc_total),
+        }
+
+
+def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    parts = [p for p in frames if len(p)]
+    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
+
+
+TRAINING_OUTPUT_SCHEMA = (
+    "kind string, topic_partition int, topic_offset long, available_at timestamp, "
+    "CustomerID string, Count long, InvoiceDate long, Min double, Max double, Mean double, "
+    "Sum double, categ_0 double, categ_1 double, categ_2 double, categ_3 double, categ_4 double, "
+    "QuantityCanceled int, reason string")
+STATE_SCHEMA = "state string"
+_TRAINING_COLS = [c.strip().split(" ")[0] for c in TRAINING_OUTPUT_SCHEMA.split(",")]
+
+
+def training_state_update(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Advance one customer's ledger and statistics by a micro-batch of its lines.
+
+    Input rows carry the typed fields (``qty``, ``price``, ``date_epoch``,
+    ``valid``, ``reasons``) and ``Category`` of the line's own trimmed
+    description.  Emits feature rows (kind 'feature') and quarantine rows (kind
+    'quarantine')."""
+    pdf = _concat(frames)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["ingest_ts", "topic_partition", "topic_offset"], kind="mergesort")
+    data = json.loads(state.get[0]) if state.exists else {"ledger": {}, "stats": {}}
+    ledger = data["ledger"]
+    stats = CustomerStats(data["stats"])
+    out = []
+    customer = key[0]
+    for r in pdf.itertuples(index=False):
+        base = {"topic_partition": r.topic_partition, "topic_offset": r.topic_offset,
+                "available_at": r.ingest_ts, "CustomerID": customer}
+        if not r.valid:
+            for reason in r.reasons:
+                out.append({**base, "kind": "quarantine", "reason": reason})
+            continue
+        stock = _NULL_KEY if r.StockCode is None else r.StockCode
+        entry = ledger.get(stock)
+        if entry is None:
+            category = None if pd.isna(r.Category) else int(r.Category)
+            entry = {"gross": 0, "canc": 0, "desc": r.Description, "epoch": int(r.date_epoch),
+                     "price": float(r.price), "cat": category}
+            ledger[stock] = entry
+        q = int(r.qty)
+        entry["gross"] += max(q, 0)
+        entry["canc"] += max(-q, 0)
+        if entry["gross"] - entry["canc"] <= 0:
+            continue
+        if entry["cat"] is None:
+            out.append({**base, "kind": "quarantine", "reason": "no_category"})
+            continue
+        amount = float(entry["price"] * entry["gross"])
+        feats = stats.add(amount, entry["cat"], entry["desc"], entry["canc"])
+        out.append({**base, "kind": "feature", "InvoiceDate": entry["epoch"], **feats})
+    state.update((json.dumps({"ledger": ledger, "stats": stats.to_json()}),))
+    if out:
+        yield pd.DataFrame(out, columns=_TRAINING_COLS)
+
+
+LEDGER_OUTPUT_SCHEMA = (
+    "topic_partition int, topic_offset long, CustomerID string, StockCode string, "
+    "InvoiceNo string, Description string, InvoiceDate string, UnitPrice double, "
+    "Quantity long, QuantityCanceled long")
+_LEDGER_COLS = [c.strip().split(" ")[0] for c in LEDGER_OUTPUT_SCHEMA.split(",")]
+
+
+def ledger_state_update(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Advance one (CustomerID, StockCode) ledger by a micro-batch of valid lines."""
+    pdf = _concat(frames)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["ingest_ts", "topic_partition", "topic_offset"], kind="mergesort")
+    entry = json.loads(state.get[0]) if state.exists else None
+    out = []
+    for r in pdf.itertuples(index=False):
+        if entry is None:
+            inv = r.InvoiceNo[1:] if r.InvoiceNo.startswith("C") else r.InvoiceNo
+            entry = {"gross": 0, "canc": 0, "inv": inv, "desc": r.Description,
+                     "date": r.InvoiceDate, "price": float(r.price)}
+        q = int(r.qty)
+        entry["gross"] += max(q, 0)
+        entry["canc"] += max(-q, 0)
+        out.append({"topic_partition": r.topic_partition, "topic_offset": r.topic_offset,
+                    "CustomerID": key[0], "StockCode": key[1], "InvoiceNo": entry["inv"],
+                    "Description": entry["desc"], "InvoiceDate": entry["date"],
+                    "UnitPrice": entry["price"], "Quantity": entry["gross"],
+                    "QuantityCanceled": entry["canc"]})
+    state.update((json.dumps(entry),))
+    yield pd.DataFrame(out, columns=_LEDGER_COLS)
+
+
+LIVE_OUTPUT_SCHEMA = (
+    "CustomerID string, Count long, InvoiceDate long, Min double, Max double, Mean double, "
+    "Sum double, categ_0 double, categ_1 double, categ_2 double, categ_3 double, categ_4 double, "
+    "QuantityCanceled int, topic_partition int, topic_offset long")
+_LIVE_COLS = [c.strip().split(" ")[0] for c in LIVE_OUTPUT_SCHEMA.split(",")]
+
+
+def live_state_update(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Advance one customer's live statistics by a micro-batch of emitted live lines
+    (already doubled by the stateless live ledger and categorised)."""
+    pdf = _concat(frames)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["msg_ts", "topic_partition", "topic_offset"], kind="mergesort")
+    stats = CustomerStats(json.loads(state.get[0]) if state.exists else None)
+    out = []
+    for r in pdf.itertuples(index=False):
+        amount = float(r.UnitPrice * r.Quantity)
+        feats = stats.add(amount, int(r.Category), r.Description, 0)
+        out.append({"CustomerID": key[0], "InvoiceDate": int(r.InvoiceDate),
+                    "topic_partition": r.topic_partition, "topic_offset": r.topic_offset, **feats})
+    state.update((json.dumps(stats.to_json()),))
+    yield pd.DataFrame(out, columns=_LIVE_COLS)
