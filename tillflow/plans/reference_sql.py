@@ -410,3 +410,46 @@ FROM sc_kept GROUP BY model_name, ws""")
 
 METRICS_RANGE_QUERY = ("SELECT * FROM (" + LATENCY_PER_MINUTE + ") WHERE epoch_ms(window_start) "
                        "BETWEEN 1717200000000 AND 1717372800000 ORDER BY window_start")
+
+
+# ---------------------------------------------------------------- files, topics, archives
+
+_EXPORT_ROWS = """export_rows AS (
+  SELECT regexp_extract(src_file, '([^/]*)$', 1) AS src_file, src_line,
+    row_number() OVER (PARTITION BY src_file ORDER BY src_line) AS data_line,
+    InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+  FROM (SELECT *, row_number() OVER (PARTITION BY src_file, src_line
+                                     ORDER BY topic_partition, topic_offset) AS _rn
+        FROM invoice_lines) WHERE _rn = 1)"""
+
+
+def _null_text(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL OR {col} = '' THEN 'null' ELSE {col} END AS {col}"
+
+
+CSV_DIR_INGEST = _with([_EXPORT_ROWS], "SELECT src_file, data_line AS src_line, " + ", ".join(
+    _null_text(c) for c in ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
+                            "UnitPrice", "CustomerID", "Country"]) + " FROM export_rows")
+
+CSV_TYPED_SCAN = _with([_EXPORT_ROWS], """SELECT src_file, data_line AS src_line,
+  COALESCE(InvoiceNo, '') AS InvoiceNo, COALESCE(StockCode, '') AS StockCode,
+  COALESCE(Description, '') AS Description, TRY_CAST(Quantity AS BIGINT) AS Quantity,
+  COALESCE(InvoiceDate, '') AS InvoiceDate
+FROM export_rows
+WHERE regexp_full_match(Quantity, '-?[0-9]+') AND TRY_CAST(Quantity AS BIGINT) IS NOT NULL""")
+
+DISTINCT_LIVE_EVENTS = _with([_LIVE_DISTINCT], "SELECT * EXCLUDE (_dup) FROM live_msgs")
+
+DECODE_ONE_HOT = _with(["""sc AS (SELECT DISTINCT topic_partition, topic_offset FROM scored_events)"""],
+                       """SELECT topic_partition, topic_offset,
+  COALESCE((SELECT MAX(i) FROM range(0, 11) t(i) WHERE (topic_offset + i) % 7 = 0), 0)::DOUBLE
+    AS prediction
+FROM sc""")
+
+PARQUET_TIME_PARTITIONED = _with(_TRAINING_CHAIN, f"""SELECT {FEATURE_COLS},
+  to_timestamp((epoch(InvoiceDate)::BIGINT // 10) * 10) AS bucket_start FROM features""")
+
+FEATURE_JOB = (f"SELECT *, 'training' AS flow FROM ({TRAINING_FEATURES}) "
+               f"UNION ALL SELECT *, 'live' AS flow FROM ({LIVE_FEATURES})")
+
+TOPIC_SINK_ROWS = TRAINING_FEATURES
