@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.features import SERVED_FEATURES
-from tillflow.operators.scan import CHUNK, Running, assign_chunks, running
+from tillflow.operators.scan import CHUNK, Running, assign_chunks, cluster_keys, running
 
 _ZERO = {"Count": "long", "Sum": "double", "Min": "double", "Max": "double", "Mean": "double",
          "categ_0": "double", "categ_1": "double", "categ_2": "double", "categ_3": "double",
@@ -59,7 +59,7 @@ def feature_asof_join(events: DataFrame, event_ms: str, changelog: DataFrame,
     both = ev.unionByName(fr.select(*ev.columns))
     chunked, chunking = assign_chunks(both, ["CustomerID"], F.col("_t"),
                                       rows_per_chunk=rows_per_chunk, max_hot_keys=max_hot_keys)
-    clustered = chunked.repartition("CustomerID", CHUNK)
+    clustered = chunked.repartition(*cluster_keys(["CustomerID"], chunking))
     order = [F.col("_t"), F.col("_kind"), F.col("_cnt")]
     scanned = running(clustered, ["CustomerID"], order,
                       [Running("_match", "last", F.col("_row"))], chunking)

@@ -30,10 +30,12 @@ def line_amount(df: DataFrame) -> DataFrame:
     return df.withColumn("amount", (F.col("UnitPrice") * F.col("Quantity")).cast("double"))
 
 
-def running_stats(df: DataFrame, order: list[Column], chunking: Chunking) -> DataFrame:
+def running_stats(df: DataFrame, order: list[Column], chunking: Chunking,
+                  extra: list[Running] | None = None) -> DataFrame:
     """Count, Min, Max (never below 0), Sum and Mean of ``amount`` per customer, and
     the per-category running means categ_0 .. categ_4 (0 until a category occurs;
-    categories outside 0-4 count only in the totals)."""
+    categories outside 0-4 count only in the totals).  ``extra`` running
+    aggregates over the same customer frame are computed in the same pass."""
     amount = F.col("amount")
     money = amount.cast(MONEY)
     cat = F.col("Category")
@@ -44,7 +46,7 @@ def running_stats(df: DataFrame, order: list[Column], chunking: Chunking) -> Dat
     for k in range(N_CATEGORIES):
         aggs.append(Running(f"_s{k}", "sum", F.when(cat == k, money)))
         aggs.append(Running(f"_n{k}", "count", F.when(cat == k, F.lit(1))))
-    out = running(df, ["CustomerID"], order, aggs, chunking)
+    out = running(df, ["CustomerID"], order, aggs + list(extra or []), chunking)
     out = (out.withColumn("Max", F.greatest(F.col("_max"), F.lit(0.0)))
               .withColumn("Sum", F.col("_sum").cast("double"))
               .withColumn("Mean", F.col("Sum") / F.col("Count")))
@@ -57,17 +59,22 @@ def running_stats(df: DataFrame, order: list[Column], chunking: Chunking) -> Dat
                     *[f"_n{k}" for k in range(N_CATEGORIES)])
 
 
-def cancelled_total(df: DataFrame, order: list[Column], chunking: Chunking,
+def cancelled_delta(df: DataFrame, order: list[Column], chunking: Chunking,
                     desc_col: str = "Description") -> DataFrame:
-    """Per customer, the sum over descriptions of each description's latest
-    ``QuantityCanceled``: a running sum of the change of each description's value.
-    Products sharing a description overwrite each other, so it can go down."""
+    """Add ``_qc_delta``: how much this row changes its description's latest
+    ``QuantityCanceled``.  The running sum of the deltas per customer is the sum
+    over descriptions of each description's latest value; products sharing a
+    description overwrite each other, so it can go down."""
     prev = previous_value(df, ["CustomerID", desc_col], order, F.col("QuantityCanceled"),
                           "_qc_prev", chunking)
-    delta = prev.withColumn("_qc_delta", F.col("QuantityCanceled") - F.coalesce(F.col("_qc_prev"), F.lit(0)))
-    out = running(delta, ["CustomerID"], order,
-                  [Running("_qc_total", "sum", F.col("_qc_delta"))], chunking)
-    return out.drop("_qc_prev", "_qc_delta")
+    return (prev.withColumn("_qc_delta",
+                            F.col("QuantityCanceled") - F.coalesce(F.col("_qc_prev"), F.lit(0)))
+            .drop("_qc_prev"))
+
+
+def cancelled_total() -> Running:
+    """Running sum of ``_qc_delta`` per customer (see :func:`cancelled_delta`)."""
+    return Running("_qc_total", "sum", F.col("_qc_delta"))
 
 
 def churn_label(df: DataFrame, seed: int) -> DataFrame:

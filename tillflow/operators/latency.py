@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import floor_millis, iso_instant
-from tillflow.operators.scan import CHUNK, Running, assign_chunks, running
+from tillflow.operators.scan import CHUNK, Running, assign_chunks, cluster_keys, running
 
 WINDOW_MS = 60_000
 GRACE_MS = 300_000
@@ -32,9 +32,10 @@ def event_time(messages: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFram
     staged = with_first.withColumn("_base", base).drop("_first_off")
     chunked, chunking = assign_chunks(staged, ["topic_partition"], F.col("topic_offset"),
                                       rows_per_chunk=rows_per_chunk)
-    clustered = chunked.repartition("topic_partition", CHUNK)
+    keys = cluster_keys(["topic_partition"], chunking)
+    clustered = chunked.repartition(*keys)
     # Redelivered copies share partition, offset and chunk: de-duplicate without a new shuffle.
-    clustered = clustered.dropDuplicates(["topic_partition", CHUNK, "topic_offset"])
+    clustered = clustered.dropDuplicates([*keys, "topic_offset"])
     scanned = running(clustered, ["topic_partition"], [F.col("topic_offset")],
                       [Running("_prev_max", "max", F.col("_base"))], chunking)
     return (scanned.withColumn("event_ms", F.coalesce(F.col("_base"), F.col("_prev_max")))
@@ -54,7 +55,7 @@ def grace_filter(timed: DataFrame, window_ms: int = WINDOW_MS, grace_ms: int = G
     df = timed if stream_keys else timed.withColumn("_stream", F.lit(0))
     chunked, chunking = assign_chunks(df, keys, F.unix_micros("msg_ts"),
                                       rows_per_chunk=rows_per_chunk)
-    clustered = chunked.repartition(*keys, CHUNK)
+    clustered = chunked.repartition(*cluster_keys(keys, chunking))
     order = [F.col(c) for c in ARRIVAL_COLS]
     scanned = running(clustered, keys, order,
                       [Running("stream_ms", "max", F.col("event_ms"))], chunking)

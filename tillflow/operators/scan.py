@@ -50,7 +50,8 @@ def assign_chunks(df: DataFrame, keys: list[str], position: Column,
     """Add ``_chunk`` and ``_hot`` columns cutting hot keys by ``position``.
 
     ``position`` is a long that never decreases along the running order within a
-    key (epoch microseconds of the arrival time, an offset, ...).  The hottest
+    key (epoch microseconds of the arrival time, an offset, ...).  Keys must be
+    non-null to be cut (a null key always stays in chunk 0).  The hottest
     ``max_hot_keys`` keys with more than ``rows_per_chunk`` rows are cut; any
     other key then has at most total_rows / max_hot_keys rows.  The hot-key list
     is the only data collected to the driver and is bounded by ``max_hot_keys``.
@@ -82,7 +83,7 @@ def assign_chunks(df: DataFrame, keys: list[str], position: Column,
                          "_lo", "_width")
     cond = None
     for i, k in enumerate(keys):
-        c = df[k].eqNullSafe(F.col(f"_hk_{i}"))
+        c = df[k] == F.col(f"_hk_{i}")
         cond = c if cond is None else cond & c
     joined = df.join(F.broadcast(renamed), cond, "left")
     out = (joined
@@ -93,6 +94,14 @@ def assign_chunks(df: DataFrame, keys: list[str], position: Column,
     return out, Chunking(tuple(keys), len(hot_rows), chunks, broadcast_rows)
 
 
+def cluster_keys(keys: list[str], chunking: Chunking) -> list[str]:
+    """Keys to partition by: the chunk joins them only when some key was cut.
+
+    Without hot keys the chunk is the constant 0, which Catalyst folds away; leaving
+    it out keeps one hash partitioning that every later window can reuse."""
+    return [*keys, CHUNK] if chunking.active else list(keys)
+
+
 def no_chunks(df: DataFrame, keys: list[str]) -> tuple[DataFrame, Chunking]:
     """Mark every row as chunk 0 (for inputs known to be small or key-balanced)."""
     out = df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
@@ -122,10 +131,14 @@ class _Parts:
 def running(df: DataFrame, partition: list[str], order: list[Column], aggs: list[Running],
             chunking: Chunking) -> DataFrame:
     """Add each running aggregate over ``partition`` in ``order`` (frame: all earlier
-    rows and the current row).  ``partition`` must contain the chunked keys."""
+    rows and the current row).  ``partition`` must contain the chunked keys, and
+    when keys are cut, all of ``partition`` must be non-null (use a stand-in value
+    for a nullable key).  The carry is computed from ``df`` itself, so when ``df``
+    is already hash-partitioned by the chunked keys both branches share one
+    exchange."""
     if chunking.active and not set(chunking.keys) <= set(partition):
         raise ValueError("window partition must include the chunked keys")
-    w = (Window.partitionBy(*partition, CHUNK).orderBy(*order)
+    w = (Window.partitionBy(*cluster_keys(partition, chunking)).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     order_key = F.struct(*order) if len(order) > 1 else order[0]
     parts = _Parts()
@@ -179,12 +192,8 @@ def running(df: DataFrame, partition: list[str], order: list[Column], aggs: list
     prefix = (carry.select(*[F.col(p).alias(f"_pk_{i}") for i, p in enumerate(partition)],
                            F.col(CHUNK).alias("_pk_chunk"), *prefix_cols)
               .filter(F.col("_p_rows").isNotNull()))
-    if set(partition) == set(chunking.keys) and chunking.hot_chunks <= chunking.broadcast_rows:
-        prefix = F.broadcast(prefix)
-    cond = with_run[CHUNK] == F.col("_pk_chunk")
-    for i, p in enumerate(partition):
-        cond = cond & with_run[p].eqNullSafe(F.col(f"_pk_{i}"))
-    joined = with_run.join(prefix, cond, "left")
+    joined = with_run.join(_sized(prefix, partition, chunking), _carry_condition(with_run, partition),
+                           "left")
     out_cols = []
     for a in aggs:
         r, p = F.col(f"_run_{a.name}"), F.col(f"_p_{a.name}")
@@ -207,11 +216,30 @@ def running(df: DataFrame, partition: list[str], order: list[Column], aggs: list
     return joined.select(*keep, *out_cols)
 
 
+def _carry_condition(df: DataFrame, partition: list[str]) -> Column:
+    """Plain equality on the window keys and the chunk, so the join can reuse the
+    frame's hash partitioning instead of shuffling it again."""
+    cond = df[CHUNK] == F.col("_pk_chunk")
+    for i, p in enumerate(partition):
+        cond = cond & (df[p] == F.col(f"_pk_{i}"))
+    return cond
+
+
+def _sized(prefix: DataFrame, partition: list[str], chunking: Chunking) -> DataFrame:
+    """Broadcast a carry table whose size is known to be small: one row per hot
+    chunk when the window key is the chunked key, else counted (up to the limit)."""
+    if set(partition) == set(chunking.keys):
+        small = chunking.hot_chunks <= chunking.broadcast_rows
+    else:
+        small = prefix.limit(chunking.broadcast_rows + 1).count() <= chunking.broadcast_rows
+    return F.broadcast(prefix) if small else prefix
+
+
 def previous_value(df: DataFrame, partition: list[str], order: list[Column], value: Column,
                    name: str, chunking: Chunking) -> DataFrame:
     """``lag(value, 1)`` over ``partition`` in ``order`` (null on a key's first row),
     also across chunks: a chunk's first row takes the last value of earlier chunks."""
-    w = Window.partitionBy(*partition, CHUNK).orderBy(*order)
+    w = Window.partitionBy(*cluster_keys(partition, chunking)).orderBy(*order)
     lagged = df.withColumn("_lag_in_chunk", F.lag(value, 1).over(w)) \
                .withColumn("_lag_first", F.row_number().over(w) == 1)
     if not chunking.active:
@@ -225,10 +253,8 @@ def previous_value(df: DataFrame, partition: list[str], order: list[Column], val
                           F.lag("_c_last", 1).over(pw).alias("_p_last"),
                           (F.row_number().over(pw) > 1).alias("_p_has"))
     prefix = prefix.filter(F.col("_p_has"))
-    cond = lagged[CHUNK] == F.col("_pk_chunk")
-    for i, p in enumerate(partition):
-        cond = cond & lagged[p].eqNullSafe(F.col(f"_pk_{i}"))
-    joined = lagged.join(prefix, cond, "left")
+    joined = lagged.join(_sized(prefix, partition, chunking), _carry_condition(lagged, partition),
+                         "left")
     value_col = F.when(F.col("_lag_first"), F.col("_p_last")).otherwise(F.col("_lag_in_chunk"))
     keep = [c for c in joined.columns if not c.startswith(("_pk_", "_p_", "_lag_"))]
     return joined.select(*keep, value_col.alias(name))

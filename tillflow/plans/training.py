@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import category as cat_ops
 from tillflow.operators import clean, features, ledger
-from tillflow.operators.scan import CHUNK, HOT, assign_chunks
+from tillflow.operators.scan import CHUNK, HOT, assign_chunks, cluster_keys
+from tillflow.session import checkpoint_root
 
 ARRIVAL_COLS = ["ingest_ts", "topic_partition", "topic_offset"]
+MISSING_STOCK_CODE = "\u0000no stock code"
 DEFAULT_SEED = 42
 
 
@@ -65,12 +67,15 @@ class TrainingFlow:
             "topic_partition", "topic_offset", "ingest_ts", "InvoiceNo", "StockCode",
             "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID")
         present = clean.drop_missing_keys(raw)
-        typed = clean.typed_raw_fields(present)
+        # The ledger key with a stand-in for a missing stock code (its own key value).
+        typed = clean.typed_raw_fields(present).withColumn(
+            "_stock_key", F.coalesce(F.col("StockCode"), F.lit(MISSING_STOCK_CODE)))
         chunked, chunking = assign_chunks(
             typed, ["CustomerID"], self.position,
             rows_per_chunk=self.options.rows_per_chunk, max_hot_keys=self.options.max_hot_keys)
-        clustered = chunked.repartition("CustomerID", CHUNK)
-        unique = clean.distinct_messages(clustered, ["CustomerID", CHUNK])
+        keys = cluster_keys(["CustomerID"], chunking)
+        clustered = chunked.repartition(*keys)
+        unique = clean.distinct_messages(clustered, keys)
         return unique, chunking
 
     @property
@@ -89,7 +94,8 @@ class TrainingFlow:
     @cached_property
     def ledger(self) -> DataFrame:
         """Running ledger rows with the internal first-line columns."""
-        return ledger.quantity_ledger(self.valid, arrival_order(), self.chunking)
+        return ledger.quantity_ledger(self.valid, arrival_order(), self.chunking,
+                                      key=["CustomerID", "_stock_key"])
 
     @cached_property
     def categorised(self) -> DataFrame:
@@ -107,12 +113,21 @@ class TrainingFlow:
             F.col("_first_desc").alias("Description"),
             F.col("_first_epoch").alias("InvoiceDate"),
             "Quantity", F.col("_first_price").alias("UnitPrice"), "Category", "QuantityCanceled")
-        return features.line_amount(shaped)
+        out = features.line_amount(shaped)
+        if self.chunking.active:
+            # Hot customers: the customer windows below read these rows twice (the
+            # rows and the per-chunk carries), so write them once to the shared
+            # checkpoint folder instead of recomputing the ledger, then cluster
+            # them once by customer chunk for all the customer windows.
+            checkpoint_root(out.sparkSession)
+            out = out.checkpoint(eager=True).repartition(*cluster_keys(["CustomerID"], self.chunking))
+        return out
 
     @cached_property
     def stats(self) -> DataFrame:
-        out = features.running_stats(self.accepted, arrival_order(), self.chunking)
-        return features.cancelled_total(out, arrival_order(), self.chunking)
+        with_delta = features.cancelled_delta(self.accepted, arrival_order(), self.chunking)
+        return features.running_stats(with_delta, arrival_order(), self.chunking,
+                                      extra=[features.cancelled_total()])
 
     @cached_property
     def changelog_with_source(self) -> DataFrame:
