@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _PRICE_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-_ISO_LAYOUT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-_US_LAYOUT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+_ISO_LAYOUT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+_US_LAYOUT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
 
 
 def int_text(col: Column, to: str = "int") -> Column:
@@ -35,27 +35,15 @@ def category_value(col: Column) -> Column:
     return int_text(col, "int")
 
 
-def _group(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).try_cast("int")
-
-
 def invoice_date_ts(col: Column) -> Column:
     """Parse ``yyyy-M-d H:m:s`` or ``M/d/yyyy H:m`` (whole text) as a UTC timestamp.
 
-    Impossible dates and times give null, as does any other text.
+    The regular expressions pin the shape (a 4-digit year, 1 or 2 digits
+    elsewhere); the strict datetime parser then rejects impossible dates and
+    times.  Any other text gives null.
     """
-    iso_sec = _group(col, _ISO_LAYOUT, 6)
-    iso = F.try_make_timestamp(
-        _group(col, _ISO_LAYOUT, 1), _group(col, _ISO_LAYOUT, 2), _group(col, _ISO_LAYOUT, 3),
-        _group(col, _ISO_LAYOUT, 4), _group(col, _ISO_LAYOUT, 5),
-        iso_sec.cast("decimal(16,6)"), F.lit("UTC"))
-    us = F.try_make_timestamp(
-        _group(col, _US_LAYOUT, 3), _group(col, _US_LAYOUT, 1), _group(col, _US_LAYOUT, 2),
-        _group(col, _US_LAYOUT, 4), _group(col, _US_LAYOUT, 5),
-        F.lit(0).cast("decimal(16,6)"), F.lit("UTC"))
-    # make_timestamp reads second 60 as the next minute; a real clock reading has 0-59.
-    return (F.when(col.rlike(_ISO_LAYOUT) & (iso_sec < 60), iso)
-            .when(col.rlike(_US_LAYOUT), us))
+    return (F.when(col.rlike(_ISO_LAYOUT), F.try_to_timestamp(col, F.lit("yyyy-M-d H:m:s")))
+            .when(col.rlike(_US_LAYOUT), F.try_to_timestamp(col, F.lit("M/d/yyyy H:m"))))
 
 
 def invoice_date_epoch(col: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import parse, text
@@ -21,6 +21,20 @@ def distinct_messages(df: DataFrame, extra_keys: list[str] | None = None) -> Dat
     return df.dropDuplicates((extra_keys or []) + MESSAGE_KEY)
 
 
+def drop_adjacent_copies(df: DataFrame, partition: list[str], order: list[Column]) -> DataFrame:
+    """Drop redelivered copies within window partitions sorted by ``order``.
+
+    Copies are identical rows with the same (topic_partition, topic_offset); when
+    ``partition`` and ``order`` are equal on copies, they sort next to each other,
+    so a lag in the sort order that a later window over the same specification
+    needs finds them without an aggregation or another sort."""
+    w = Window.partitionBy(*partition).orderBy(*order)
+    same = ((F.lag("topic_partition").over(w) == F.col("topic_partition"))
+            & (F.lag("topic_offset").over(w) == F.col("topic_offset")))
+    flagged = df.withColumn("_is_copy", F.coalesce(same, F.lit(False)))
+    return flagged.filter(~F.col("_is_copy")).drop("_is_copy")
+
+
 def drop_missing_keys(df: DataFrame, cols: tuple[str, ...] = ("Description", "CustomerID")) -> DataFrame:
     """Keep rows whose key cells are all present (not null, '' or 'null', exactly)."""
     cond = None

@@ -73,9 +73,9 @@ class TrainingFlow:
         chunked, chunking = assign_chunks(
             typed, ["CustomerID"], self.position,
             rows_per_chunk=self.options.rows_per_chunk, max_hot_keys=self.options.max_hot_keys)
-        keys = cluster_keys(["CustomerID"], chunking)
-        clustered = chunked.repartition(*keys)
-        unique = clean.distinct_messages(clustered, keys)
+        clustered = chunked.repartition(*cluster_keys(["CustomerID"], chunking))
+        unique = clean.drop_adjacent_copies(
+            clustered, cluster_keys(["CustomerID", "_stock_key"], chunking), arrival_order())
         return unique, chunking
 
     @property
