@@ -139,27 +139,32 @@ _LEDGER_COLS = [c.strip().split(" ")[0] for c in LEDGER_OUTPUT_SCHEMA.split(",")
 
 
 def ledger_state_update(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Advance one (CustomerID, StockCode) ledger by a micro-batch of valid lines."""
+    """Advance one customer's ledgers (one per stock code) by a micro-batch of valid
+    lines.  Keying the state by customer keeps one Python call per customer and
+    batch; each stock code's ledger is an entry of that customer's state."""
     pdf = _concat(frames)
     if pdf.empty:
         return
     pdf = pdf.sort_values(["ingest_ts", "topic_partition", "topic_offset"], kind="mergesort")
-    entry = json.loads(state.get[0]) if state.exists else None
+    ledgers = json.loads(state.get[0]) if state.exists else {}
     out = []
     for r in pdf.itertuples(index=False):
+        stock = _NULL_KEY if r.StockCode is None else r.StockCode
+        entry = ledgers.get(stock)
         if entry is None:
             inv = r.InvoiceNo[1:] if r.InvoiceNo.startswith("C") else r.InvoiceNo
             entry = {"gross": 0, "canc": 0, "inv": inv, "desc": r.Description,
                      "date": r.InvoiceDate, "price": float(r.price)}
+            ledgers[stock] = entry
         q = int(r.qty)
         entry["gross"] += max(q, 0)
         entry["canc"] += max(-q, 0)
         out.append({"topic_partition": r.topic_partition, "topic_offset": r.topic_offset,
-                    "CustomerID": key[0], "StockCode": key[1], "InvoiceNo": entry["inv"],
+                    "CustomerID": key[0], "StockCode": r.StockCode, "InvoiceNo": entry["inv"],
                     "Description": entry["desc"], "InvoiceDate": entry["date"],
                     "UnitPrice": entry["price"], "Quantity": entry["gross"],
                     "QuantityCanceled": entry["canc"]})
-    state.update((json.dumps(entry),))
+    state.update((json.dumps(ledgers),))
     yield pd.DataFrame(out, columns=_LEDGER_COLS)
 
 
