@@ -34,8 +34,7 @@ def category_key_conflicts(source: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("rows"),
                     F.array_sort(F.collect_list(F.struct("row_no", "value"))).alias("_vals"),
                     F.max_by("value", "row_no").alias("winner"),
-                    F.countDistinct(F.coalesce(F.col("value"), F.lit("\u0000null"))).alias("_nd"),
-                    F.max(F.col("value").isNull().cast("int")).alias("_has_null"))
+                    F.countDistinct(F.coalesce(F.col("value"), F.lit("\u0000null"))).alias("_nd"))
                .filter(F.col("rows") > 1))
     return grouped.select(
         "key", "rows",

@@ -49,13 +49,10 @@ def net_positive(ledger: DataFrame) -> DataFrame:
     return ledger.filter(F.col("Quantity") - F.col("QuantityCanceled") > 0)
 
 
-def live_ledger(lines: DataFrame, accumulate: bool = False) -> DataFrame:
-    """The live flow's ledger.  By default each line stands alone: q >= 0 gives
-    (2q, 0) and q < 0 gives (q, -q), as the live job computes it.  With
-    ``accumulate`` use :func:`quantity_ledger` on (CustomerID, InvoiceNo,
-    Description) instead."""
-    if accumulate:
-        raise ValueError("use quantity_ledger with the three-part key for an accumulating ledger")
+def live_ledger(lines: DataFrame) -> DataFrame:
+    """The live flow's ledger: each line stands alone, q >= 0 gives (2q, 0) and
+    q < 0 gives (q, -q), as the live job computes it (it keeps no state).  A true
+    accumulating ledger is :func:`quantity_ledger` on a three-part key."""
     q = F.col("Quantity").cast("long")
     return (lines
             .withColumn("QuantityCanceled", F.when(q >= 0, F.lit(0).cast("long")).otherwise(-q))

@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 CHUNK = "_chunk"
 HOT = "_hot"
@@ -67,8 +68,6 @@ def assign_chunks(df: DataFrame, keys: list[str], position: Column,
         return out, Chunking(tuple(keys), 0, 0, broadcast_rows)
 
     spark = df.sparkSession
-    hot_schema = stats.schema
-    hot = spark.createDataFrame([tuple(r) for r in hot_rows], hot_schema)
     chunks = 0
     widths = []
     for r in hot_rows:
@@ -76,9 +75,8 @@ def assign_chunks(df: DataFrame, keys: list[str], position: Column,
         span = (r["_hi"] - r["_lo"]) + 1
         widths.append(max(1, math.ceil(span / n_chunks)))
         chunks += n_chunks + 1
-    hot = spark.createDataFrame(
-        [tuple(r) + (w,) for r, w in zip(hot_rows, widths)],
-        hot_schema.add("_width", "long"))
+    hot_schema = StructType([*stats.schema.fields, StructField("_width", LongType())])
+    hot = spark.createDataFrame([tuple(r) + (w,) for r, w in zip(hot_rows, widths)], hot_schema)
     renamed = hot.select(*[F.col(k).alias(f"_hk_{i}") for i, k in enumerate(keys)],
                          "_lo", "_width")
     cond = None
@@ -124,8 +122,6 @@ class Running:
 class _Parts:
     run: list[Column] = field(default_factory=list)
     carry: list[Column] = field(default_factory=list)
-    prefix: list[Column] = field(default_factory=list)
-    combine: list[Column] = field(default_factory=list)
 
 
 def running(df: DataFrame, partition: list[str], order: list[Column], aggs: list[Running],
@@ -143,7 +139,7 @@ def running(df: DataFrame, partition: list[str], order: list[Column], aggs: list
     order_key = F.struct(*order) if len(order) > 1 else order[0]
     parts = _Parts()
     for a in aggs:
-        run_name, c_name, p_name = f"_run_{a.name}", f"_c_{a.name}", f"_p_{a.name}"
+        run_name, c_name = f"_run_{a.name}", f"_c_{a.name}"
         if a.kind == "sum":
             parts.run.append(F.sum(a.expr).over(w).alias(run_name))
             parts.carry.append(F.sum(a.expr).alias(c_name))

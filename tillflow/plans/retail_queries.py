@@ -407,10 +407,6 @@ def fuzzy_name_search_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 
 # ---------------------------------------------------------------- sinks, archives, generation
 
-LIVE_EVENT_COLUMNS = ["topic_partition", "topic_offset", "msg_ts", "InvoiceNo", "InvoiceDate",
-                      "Quantity", "UnitPrice", "Description", "CustomerID", "Country", "currentTs"]
-
-
 def topic_sink_from_tables(spark: SparkSession, tables_dir: str, topic: str = "customer_features",
                            schema_id: int = 1) -> DataFrame:
     """Feature changelog rows encoded as framed messages for the feature topic."""

@@ -42,9 +42,6 @@ class FlowOptions:
     max_hot_keys: int = 10_000
 
 
-QUARANTINE_COLUMNS = ["topic_partition", "topic_offset", "reason"]
-
-
 class TrainingFlow:
     """Lazily built stages of the training flow over raw lines and category rows."""
 
