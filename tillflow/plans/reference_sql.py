@@ -453,3 +453,24 @@ FEATURE_JOB = (f"SELECT *, 'training' AS flow FROM ({TRAINING_FEATURES}) "
                f"UNION ALL SELECT *, 'live' AS flow FROM ({LIVE_FEATURES})")
 
 TOPIC_SINK_ROWS = TRAINING_FEATURES
+
+
+# ---------------------------------------------------------------- data quality
+
+TRAINING_QUARANTINE = _with(_TRAINING_CHAIN[:5], f"""SELECT topic_partition, topic_offset, reason FROM (
+  SELECT topic_partition, topic_offset, unnest([
+    CASE WHEN InvoiceNo IS NULL OR InvoiceNo = '' THEN 'empty_invoice_no' END,
+    CASE WHEN q IS NULL THEN 'bad_quantity' END,
+    CASE WHEN price IS NULL THEN 'bad_price' END,
+    CASE WHEN date_ts IS NULL THEN 'bad_date' END]) AS reason
+  FROM typed) WHERE reason IS NOT NULL
+UNION ALL
+SELECT topic_partition, topic_offset, 'no_category' AS reason FROM categorised
+WHERE Category IS NULL""")
+
+QUARANTINE_RATE_PER_FILE = f"""SELECT src_file, COUNT(*) AS lines, COUNT(f.tp) AS quarantined,
+  COUNT(f.tp)::DOUBLE / COUNT(*) AS share
+FROM (SELECT DISTINCT topic_partition, topic_offset, src_file FROM invoice_lines) m
+LEFT JOIN (SELECT DISTINCT topic_partition AS tp, topic_offset AS tof FROM ({RAW_LINE_QUARANTINE})) f
+  ON f.tp = m.topic_partition AND f.tof = m.topic_offset
+GROUP BY src_file"""

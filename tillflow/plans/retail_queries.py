@@ -458,3 +458,27 @@ def feature_job_from_tables(spark: SparkSession, tables_dir: str, run_training:
         training_output=f"{work}/training", live_output=f"{work}/live",
         run_training=run_training, run_live=run_live)
     return run_feature_job(spark, args)
+
+
+# ---------------------------------------------------------------- data quality
+
+def training_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training flow's quarantine: each message with present keys whose fields
+    cannot be read (one row per failed check), and each net-positive ledger row
+    whose first description has no category."""
+    return training_flow(spark, tables_dir).quarantine
+
+
+def quarantine_rate_per_file_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: distinct messages, messages failing at least one validation
+    check, and their share, to spot bad exports."""
+    msgs = clean.distinct_messages(read_table(spark, tables_dir, "invoice_lines")
+                                   .select("topic_partition", "topic_offset", "src_file"))
+    failed = (raw_line_quarantine_from_tables(spark, tables_dir)
+              .select("topic_partition", "topic_offset").distinct()
+              .withColumn("_failed", F.lit(1)))
+    flagged = msgs.join(failed, ["topic_partition", "topic_offset"], "left")
+    return (flagged.groupBy("src_file")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count("_failed").alias("quarantined"))
+            .withColumn("share", F.col("quarantined") / F.col("lines")))
