@@ -55,3 +55,30 @@ def test_fit_reaches_a_fixed_point(spark):
     start_cost = ((pts - pts[:6][_assign(pts, pts[:6])]) ** 2).sum()
     assert ((pts - centers[a]) ** 2).sum() <= start_cost
     assert df.select(F.count("*")).first()[0] == len(pts)
+
+
+def test_caller_model_in_arrow_batches_matches_builtin_scoring(spark):
+    from tillflow.operators.scoring import score_with_model
+    df, pts = _points(spark, n=200)
+    centers = pts[:11].copy()
+    model = SegmentModel("m", tuple((i, tuple(c)) for i, c in enumerate(centers)))
+
+    def make_predict_fn():
+        def predict(x):
+            d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+            reply = np.zeros((len(x), 11))
+            reply[np.arange(len(x)), d.argmin(axis=1)] = 1.0
+            return reply
+        return predict
+    scored, quarantine = score_with_model(df.withColumn("id", F.monotonically_increasing_id()),
+                                          make_predict_fn)
+    builtin = score(df.withColumn("id", F.monotonically_increasing_id()), model)
+    got = {r["id"]: r["prediction"] for r in scored.collect()}
+    want = {r["id"]: float(r["segment"]) for r in builtin.collect()}
+    assert got == want and quarantine.count() == 0
+
+
+def test_reply_json_is_read(spark):
+    from tillflow.operators.scoring import decode_one_hot, reply_predictions
+    df = spark.createDataFrame([('{"predictions": [[0,0,1,0,0,0,0,0,0,0,0]]}',)], "r string")
+    assert df.select(decode_one_hot(reply_predictions(F.col("r")))).first()[0] == 2.0

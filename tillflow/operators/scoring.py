@@ -157,3 +157,41 @@ def model_rows(model: SegmentModel, spark) -> DataFrame:
     """A model as rows of the model table (model_name, segment, center)."""
     return spark.createDataFrame([(model.name, s, list(c)) for s, c in model.centers],
                                  "model_name string, segment int, center array<double>")
+
+
+def reply_predictions(reply_json: Column) -> Column:
+    """``predictions[0]`` of a model server's JSON reply, as an array of doubles."""
+    parsed = F.from_json(reply_json, "predictions array<array<double>>")
+    return F.element_at(parsed["predictions"], 1)
+
+
+def score_with_model(df: DataFrame, make_predict_fn, batch_size: int = 4096,
+                     inputs: list[str] | None = None, width: int = 11) -> tuple[DataFrame, DataFrame]:
+    """Score rows with a caller's model in Arrow batches and read its replies.
+
+    ``make_predict_fn()`` is called once per Python worker and returns a function
+    mapping an (n, 6) float array of model inputs to an (n, width) array of
+    replies (for example a client of a model server, or a local model).  Replies
+    are read with :func:`decode_one_hot`; rows whose reply is shorter than
+    ``width`` go to the returned quarantine.  Returns (scored, quarantine)."""
+    import numpy as np
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import ArrayType, DoubleType
+
+    from tillflow.session import ship_package
+    ship_package(df.sparkSession)
+    cols = inputs or MODEL_INPUTS
+
+    def factory():
+        model = make_predict_fn()
+
+        def predict(batch):
+            replies = model(np.asarray(batch, dtype=float))
+            return np.asarray(replies, dtype=float)
+        return predict
+
+    udf = predict_batch_udf(factory, return_type=ArrayType(DoubleType()), batch_size=batch_size,
+                            input_tensor_shapes=[[len(cols)]])
+    replied = df.withColumn("_reply", udf(F.array(*vector(cols))))
+    decoded, quarantine = read_replies(replied, "_reply", width)
+    return decoded, quarantine

@@ -409,9 +409,14 @@ def fuzzy_name_search_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 
 def topic_sink_from_tables(spark: SparkSession, tables_dir: str, topic: str = "customer_features",
                            schema_id: int = 1) -> DataFrame:
-    """Feature changelog rows encoded as framed messages for the feature topic."""
-    from tillflow.sources.topic import encode_feature_messages
-    return encode_feature_messages(training_flow(spark, tables_dir).changelog, topic, schema_id)
+    """Feature changelog rows encoded as framed messages, published once each to the
+    feature topic table (a fresh table below the checkpoint root) and read back."""
+    from tillflow.session import new_work_dir
+    from tillflow.sources.topic import encode_feature_messages, publish
+    table = new_work_dir(spark, "feature_topic")
+    publish(encode_feature_messages(training_flow(spark, tables_dir).changelog, topic, schema_id),
+            table)
+    return spark.read.parquet(table).select("topic", "key", "value")
 
 
 def parquet_archive_from_tables(spark: SparkSession, tables_dir: str, source: str = "live_events",
