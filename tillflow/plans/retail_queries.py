@@ -239,9 +239,11 @@ def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def online_feature_join_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each live message with its customer's current 12 features (zeros if unknown)."""
     from tillflow.operators.asof import online_feature_join
-    msgs = clean.distinct_messages(read_table(spark, tables_dir, "live_events")
-                                   .select("topic_partition", "topic_offset", "CustomerID"))
-    return online_feature_join(msgs, _latest(spark, tables_dir))
+    events = read_table(spark, tables_dir, "live_events").select(
+        "topic_partition", "topic_offset", "CustomerID")
+    # Copies share their customer: drop them within the join's customer partitioning.
+    return clean.distinct_messages(online_feature_join(events, _latest(spark, tables_dir)),
+                                   ["CustomerID"])
 
 
 def feature_asof_join_from_tables(spark: SparkSession, tables_dir: str,

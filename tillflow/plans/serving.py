@@ -26,10 +26,13 @@ def prediction_record(scored: DataFrame, clock: Column | None) -> DataFrame:
 
 def score_events(events: DataFrame, feature_table: DataFrame, model: scoring.SegmentModel,
                  clock: Column | None) -> DataFrame:
-    """Score every distinct live message (not cleaned) against the current features."""
-    msgs = clean.distinct_messages(events.select(*EVENT_FIELDS))
-    joined = asof.online_feature_join(msgs, feature_table)
-    return prediction_record(scoring.score(joined, model), clock)
+    """Score every distinct live message (not cleaned) against the current features.
+
+    Copies of a message share its customer, so they are dropped after the join,
+    within the join's partitioning by customer, instead of in a shuffle of their own."""
+    joined = asof.online_feature_join(events.select(*EVENT_FIELDS), feature_table)
+    msgs = clean.distinct_messages(joined, ["CustomerID"])
+    return prediction_record(scoring.score(msgs, model), clock)
 
 
 def score_events_replay(events: DataFrame, changelog_with_source: DataFrame,
