@@ -56,10 +56,13 @@ def feature_asof_join(events: DataFrame, event_ms: str, changelog: DataFrame,
     for c in ev.columns:
         if c not in fr.columns:
             fr = fr.withColumn(c, F.lit(None).cast(ev.schema[c].dataType))
-    both = ev.unionByName(fr.select(*ev.columns))
+    # Feature changelogs come partitioned by customer; shuffling only the events the
+    # same way lets the union keep that partitioning for the window below.
+    both = ev.repartition("CustomerID").unionByName(fr.select(*ev.columns))
     chunked, chunking = assign_chunks(both, ["CustomerID"], F.col("_t"),
                                       rows_per_chunk=rows_per_chunk, max_hot_keys=max_hot_keys)
-    clustered = chunked.repartition(*cluster_keys(["CustomerID"], chunking))
+    clustered = (chunked.repartition(*cluster_keys(["CustomerID"], chunking))
+                 if chunking.active else chunked)
     order = [F.col("_t"), F.col("_kind"), F.col("_cnt")]
     scanned = running(clustered, ["CustomerID"], order,
                       [Running("_match", "last", F.col("_row"))], chunking)

@@ -474,3 +474,13 @@ FROM (SELECT DISTINCT topic_partition, topic_offset, src_file FROM invoice_lines
 LEFT JOIN (SELECT DISTINCT topic_partition AS tp, topic_offset AS tof FROM ({RAW_LINE_QUARANTINE})) f
   ON f.tp = m.topic_partition AND f.tof = m.topic_offset
 GROUP BY src_file"""
+
+
+SCORE_EVENTS_REPLAY = _with(
+    _TRAINING_CHAIN + [_LIVE_DISTINCT, _ASOF, f"""replay_in AS (
+  SELECT e.*, {_zero_filled('a.')}
+  FROM live_msgs e JOIN asof_rows a USING (topic_partition, topic_offset))""",
+                       _nearest("segments_a", "replay_in", ["topic_partition", "topic_offset"])],
+    f"""SELECT {_EVENT_COLS}, {', '.join('e.' + c for c in _SERVED)},
+  n.segment::DOUBLE AS prediction
+FROM replay_in e JOIN nearest n USING (topic_partition, topic_offset)""")

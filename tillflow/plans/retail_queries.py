@@ -250,11 +250,11 @@ def feature_asof_join_from_tables(spark: SparkSession, tables_dir: str,
                                   inclusive: bool = True) -> DataFrame:
     """Each live message with the newest feature row available at its production time."""
     from tillflow.operators.asof import feature_asof_join
-    msgs = clean.distinct_messages(read_table(spark, tables_dir, "live_events")
-                                   .select("topic_partition", "topic_offset", "CustomerID", "currentTs"))
-    out = feature_asof_join(msgs, "currentTs", training_flow(spark, tables_dir).changelog_with_source,
-                            inclusive)
-    return out.drop("currentTs")
+    events = read_table(spark, tables_dir, "live_events").select(
+        "topic_partition", "topic_offset", "CustomerID", "currentTs")
+    out = feature_asof_join(events, "currentTs",
+                            training_flow(spark, tables_dir).changelog_with_source, inclusive)
+    return clean.distinct_messages(out, ["CustomerID"]).drop("currentTs")
 
 
 def score_events_from_tables(spark: SparkSession, tables_dir: str,

@@ -39,6 +39,9 @@ def score_events_replay(events: DataFrame, changelog_with_source: DataFrame,
                         model: scoring.SegmentModel, inclusive: bool = True) -> DataFrame:
     """Point-in-time scoring: each message gets the newest feature row available at
     its production time (currentTs), then a prediction."""
-    msgs = clean.distinct_messages(events.select(*EVENT_FIELDS))
-    joined = asof.feature_asof_join(msgs, "currentTs", changelog_with_source, inclusive)
-    return prediction_record(scoring.score(joined, model), None)
+    joined = asof.feature_asof_join(events.select(*EVENT_FIELDS), "currentTs",
+                                    changelog_with_source, inclusive)
+    # Copies share their customer and time, so they get the same features; drop
+    # them within the join's customer partitioning.
+    msgs = clean.distinct_messages(joined, ["CustomerID"])
+    return prediction_record(scoring.score(msgs, model), None)
