@@ -54,9 +54,10 @@ def run_feature_job(spark: SparkSession, args: FeatureJobArgs) -> DataFrame:
     categories = spark.read.parquet(args.categories)
     outputs = []
     if args.run_training:
-        flow = TrainingFlow(spark.read.parquet(args.training_input), categories, options)
+        flow = TrainingFlow(spark.read.parquet(args.training_input), categories, options).persist()
         flow.changelog.write.mode("append").parquet(f"{args.training_output}/features")
         flow.quarantine.write.mode("append").parquet(f"{args.training_output}/quarantine")
+        flow.unpersist()
         outputs.append(spark.read.parquet(f"{args.training_output}/features")
                        .select(*FEATURE_COLUMNS).withColumn("flow", F.lit("training")))
     if args.run_live:

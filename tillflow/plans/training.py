@@ -141,6 +141,20 @@ class TrainingFlow:
     def changelog(self) -> DataFrame:
         return self.changelog_with_source.select(*features.FEATURE_COLUMNS)
 
+    def persist(self) -> TrainingFlow:
+        """Keep the de-duplicated messages and the categorised ledger rows once they
+        are computed, so writing both the changelog and the quarantine runs the
+        flow once.  Lost blocks are recomputed from lineage."""
+        from pyspark import StorageLevel
+        self.__dict__["_prepared"] = (self.messages.persist(StorageLevel.MEMORY_AND_DISK),
+                                      self.chunking)
+        self.__dict__["categorised"] = self.categorised.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        self.messages.unpersist()
+        self.categorised.unpersist()
+
     @cached_property
     def quarantine(self) -> DataFrame:
         """One row per quarantined message and reason: field checks that failed,
