@@ -484,3 +484,12 @@ SCORE_EVENTS_REPLAY = _with(
     f"""SELECT {_EVENT_COLS}, {', '.join('e.' + c for c in _SERVED)},
   n.segment::DOUBLE AS prediction
 FROM replay_in e JOIN nearest n USING (topic_partition, topic_offset)""")
+
+FEATURE_FRESHNESS_PER_MINUTE = _with(_TRAINING_CHAIN + [_LIVE_DISTINCT, _ASOF], """SELECT
+  make_timestamptz((e.currentTs // 60000) * 60000 * 1000) AS window_start,
+  COUNT(*) AS events, COUNT(a.available_at) AS with_features,
+  COUNT(CASE WHEN epoch_ms(a.available_at) < e.currentTs - 86400000 THEN 1 END) AS stale,
+  (COUNT(a.available_at) - COUNT(CASE WHEN epoch_ms(a.available_at) < e.currentTs - 86400000
+                                 THEN 1 END))::DOUBLE / COUNT(*) AS fresh_share
+FROM asof_rows a JOIN live_msgs e USING (topic_partition, topic_offset)
+GROUP BY 1""")

@@ -489,3 +489,25 @@ def quarantine_rate_per_file_from_tables(spark: SparkSession, tables_dir: str) -
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count("_failed").alias("quarantined"))
             .withColumn("share", F.col("quarantined") / F.col("lines")))
+
+
+def feature_freshness_per_minute_from_tables(spark: SparkSession, tables_dir: str,
+                                             stale_after_ms: int = 86_400_000) -> DataFrame:
+    """Per minute of production time of the live events: how many events there
+    were, how many had a customer feature row available at that time, and how
+    many of those rows were older than ``stale_after_ms``; a serving health view."""
+    from tillflow.operators.asof import feature_asof_join
+    events = read_table(spark, tables_dir, "live_events").select(
+        "topic_partition", "topic_offset", "CustomerID", "currentTs")
+    joined = feature_asof_join(events, "currentTs",
+                               training_flow(spark, tables_dir).changelog_with_source)
+    rows = clean.distinct_messages(joined, ["CustomerID"])
+    has = F.col("available_at").isNotNull()
+    stale = has & (F.unix_millis("available_at") < F.col("currentTs") - F.lit(stale_after_ms))
+    minute = F.timestamp_millis(F.floor(F.col("currentTs") / 60000).cast("long") * 60000)
+    agg = (rows.groupBy(minute.alias("window_start"))
+           .agg(F.count(F.lit(1)).alias("events"),
+                F.count(F.when(has, 1)).alias("with_features"),
+                F.count(F.when(stale, 1)).alias("stale")))
+    return agg.withColumn("fresh_share",
+                          (F.col("with_features") - F.col("stale")) / F.col("events"))
