@@ -87,19 +87,21 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``tillflow`` importable in Python workers (for the operators that run
-    pandas code in tasks): zip the package once per session into the shared
-    checkpoint folder and add it with ``addPyFile``."""
+    """Make ``tillflow`` importable in Python workers of a local session (for the
+    operators that run pandas code in tasks): zip the package once per session
+    into the checkpoint folder and add it with ``addPyFile``.  On a cluster the
+    package is shipped with the application (``spark-submit --py-files``), so
+    nothing is done there."""
     import zipfile
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target_dir = new_work_dir(spark, "pyfiles")
-    local_dir = local_fs_path(target_dir)
     if not is_local_path(target_dir):
-        local_dir = os.path.join("/tmp", f"tillflow-pyfiles-{uuid.uuid4().hex}")
+        return
+    local_dir = local_fs_path(target_dir)
     os.makedirs(local_dir, exist_ok=True)
     archive = os.path.join(local_dir, "tillflow.zip")
     with zipfile.ZipFile(archive, "w") as zf:
