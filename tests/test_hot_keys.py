@@ -26,6 +26,7 @@ def test_training_flow(spark, odd_tables):
     hot = TrainingFlow(lines, cats, FlowOptions(rows_per_chunk=500))
     assert_same(hot.changelog_with_source.toPandas(), plain)
     assert_same(hot.quarantine.toPandas(), TrainingFlow(lines, cats).quarantine.toPandas())
+    assert_same(hot.latest.toPandas(), TrainingFlow(lines, cats).latest.toPandas())
 
 
 def test_point_in_time_join(spark, sf_small):

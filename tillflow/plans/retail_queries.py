@@ -125,7 +125,7 @@ def churn_label_from_tables(spark: SparkSession, tables_dir: str, seed: int = 42
 
 def customer_features_latest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The online feature table: each customer's current feature row."""
-    return features.latest_per_customer(training_flow(spark, tables_dir).changelog)
+    return training_flow(spark, tables_dir).latest
 
 
 def customer_features_asof_from_tables(
@@ -233,7 +233,7 @@ def _model(spark: SparkSession, tables_dir: str, model_name: str):
 
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.latest_per_customer(training_flow(spark, tables_dir).changelog)
+    return training_flow(spark, tables_dir).latest
 
 
 def online_feature_join_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

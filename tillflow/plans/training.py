@@ -141,6 +141,43 @@ class TrainingFlow:
     def changelog(self) -> DataFrame:
         return self.changelog_with_source.select(*features.FEATURE_COLUMNS)
 
+    @cached_property
+    def latest(self) -> DataFrame:
+        """The current feature row of every customer (the changelog row with the
+        highest Count), computed directly as aggregates of the accepted rows.
+
+        The last running value is the aggregate over all rows, so no customer-level
+        sort or window is needed: counts, sums, minima and maxima combine map-side,
+        the date is that of the customer's last accepted row, and the cancelled
+        total sums each description's last value."""
+        acc = self.accepted
+        arrival = F.struct(*[F.col(c) for c in ARRIVAL_COLS])
+        money = F.col("amount").cast(features.MONEY)
+        cat = F.col("Category")
+        n_cat = range(features.N_CATEGORIES)
+        # One pass: per (customer, description) partial aggregates, then per customer.
+        per_desc = acc.groupBy("CustomerID", "Description").agg(
+            F.count(F.lit(1)).alias("_n"), F.min("amount").alias("_min"),
+            F.max("amount").alias("_max"), F.sum(money).alias("_sum"),
+            *[F.sum(F.when(cat == k, money)).alias(f"_s{k}") for k in n_cat],
+            *[F.count(F.when(cat == k, F.lit(1))).alias(f"_n{k}") for k in n_cat],
+            F.max_by("QuantityCanceled", arrival).alias("_qc"),
+            F.max(arrival).alias("_last"), F.max_by("InvoiceDate", arrival).alias("_date"))
+        per_cust = per_desc.groupBy("CustomerID").agg(
+            F.sum("_n").alias("Count"), F.min("_min").alias("Min"), F.max("_max").alias("_max"),
+            F.sum("_sum").alias("_sum"), *[F.sum(f"_s{k}").alias(f"_s{k}") for k in n_cat],
+            *[F.sum(f"_n{k}").alias(f"_n{k}") for k in n_cat],
+            F.sum("_qc").alias("_qc_total"), F.max_by("_date", "_last").alias("_date"))
+        total = F.col("_sum").cast("double")
+        rows = per_cust.select(
+            "CustomerID", "Count", F.timestamp_seconds("_date").alias("InvoiceDate"), "Min",
+            F.greatest(F.col("_max"), F.lit(0.0)).alias("Max"), (total / F.col("Count")).alias("Mean"),
+            total.alias("Sum"),
+            *[F.when(F.col(f"_n{k}") > 0, F.col(f"_s{k}").cast("double") / F.col(f"_n{k}"))
+              .otherwise(F.lit(0.0)).alias(f"categ_{k}") for k in n_cat],
+            F.col("_qc_total").cast("int").alias("QuantityCanceled"))
+        return features.churn_label(rows, self.options.seed).select(*features.FEATURE_COLUMNS)
+
     def persist(self) -> TrainingFlow:
         """Keep the de-duplicated messages and the categorised ledger rows once they
         are computed, so writing both the changelog and the quarantine runs the
