@@ -82,3 +82,25 @@ def test_reply_json_is_read(spark):
     from tillflow.operators.scoring import decode_one_hot, reply_predictions
     df = spark.createDataFrame([('{"predictions": [[0,0,1,0,0,0,0,0,0,0,0]]}',)], "r string")
     assert df.select(decode_one_hot(reply_predictions(F.col("r")))).first()[0] == 2.0
+
+
+def test_fit_on_customer_features_beats_served_and_refined_models(spark, sf_small):
+    from tillflow.operators.scoring import load_model
+    from tillflow.plans import retail_queries as Q
+    from tillflow.tables import read_table
+    pts = np.array([[r[c] for c in MODEL_INPUTS]
+                    for r in Q.customer_features_latest_from_tables(spark, sf_small).collect()])
+
+    def cost(centers):
+        return ((pts - centers[_assign(pts, centers)]) ** 2).sum()
+    fitted = Q.segment_model_fit_from_tables(spark, sf_small).orderBy("segment").collect()
+    refined = Q.segment_lloyd_refine_from_tables(spark, sf_small).orderBy("segment").collect()
+    served = load_model(read_table(spark, sf_small, "segment_model"), "segments_a")
+    fit_centers = np.array([r["center"] for r in fitted])
+    assert sum(r["members"] for r in fitted) == len(pts)
+    a = _assign(pts, fit_centers)
+    for k, r in enumerate(fitted):
+        if r["members"]:
+            assert np.allclose(pts[a == k].mean(axis=0), fit_centers[k], rtol=1e-6)
+    assert cost(fit_centers) <= cost(np.array([c for _, c in served.centers])) + 1e-6
+    assert cost(fit_centers) <= 1.5 * cost(np.array([r["center"] for r in refined]))
