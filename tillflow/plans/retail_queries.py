@@ -369,8 +369,12 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint folder because the model rounds read them many times."""
     from tillflow.operators.scoring import points_of
     from tillflow.session import checkpoint_root
+    from pyspark import StorageLevel
     checkpoint_root(spark)
-    return points_of(_latest(spark, tables_dir)).checkpoint(eager=True)
+    # The checkpoint cuts the lineage; the in-memory copy spares each round a file
+    # read, and a lost block is read back from the checkpoint.
+    return (points_of(_latest(spark, tables_dir)).checkpoint(eager=True)
+            .persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def segment_lloyd_refine_from_tables(spark: SparkSession, tables_dir: str,
