@@ -43,3 +43,19 @@ def test_latency_quantiles_within_rank_tolerance(spark, data_root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == row[col]]
             assert ranks and min(abs(rk - target) for rk in ranks) <= max(1, 0.01 * n)
+
+
+def test_latency_report_is_the_range_query_as_json(spark, data_root):
+    import json
+    d = os.path.join(data_root, "sf0.01")
+    report = Q.latency_report_from_tables(spark, d).collect()
+    assert len(report) == 1 and report[0]["lo"] == Q.DEFAULT_LO_MS
+    items = json.loads(report[0]["report"])
+    windows = Q.metrics_range_query_from_tables(spark, d).collect()
+    assert len(items) == len(windows) > 0
+    for item, w in zip(items, windows):
+        assert item["timestamp"] == w["window_start"].strftime("%Y-%m-%dT%H:%M:%SZ")
+        assert (item["count"], item["sum"]) == (w["count"], w["sum"])
+        assert math.isclose(item["avgTime"], w["avgTime"])
+    empty = Q.latency_report_from_tables(spark, d, lo_ms=2, hi_ms=1).first()
+    assert json.loads(empty["report"]) == []
