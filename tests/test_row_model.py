@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tillflow.operators import clean
@@ -61,14 +61,18 @@ def _row_model(spark, lines_df, cats_df):
     for customer, group in rows.groupby("CustomerID"):
         for frame in training_state_update((customer,), iter([group]), _State()):
             out.append(frame)
+    cols = ["CustomerID", "Count", "Min", "Max", "Sum", "Mean", "categ_0", "categ_2",
+            "QuantityCanceled"]
     if not out:
-        return pd.DataFrame(columns=["CustomerID", "Count"])
+        return pd.DataFrame({c: pd.Series(dtype="object" if c == "CustomerID" else "float64")
+                             for c in cols})
     result = pd.concat(out)
     return result[result["kind"] == "feature"]
 
 
 @settings(max_examples=8, deadline=None)
 @given(lines=st.lists(line, min_size=1, max_size=40))
+@example(lines=[("c1", "A", "MUG", "x", "2021-01-01 10:00:00", "2.50", "100", False)])
 def test_windows_equal_row_by_row_model(spark, lines):
     data = []
     for i, (cust, stock, desc, qty, date, price, inv, copy) in enumerate(lines):
