@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.llm.exact_dedup import exact_duplicates
 from tillflow.llm.url_rules import UrlRule, judge_urls
+from tillflow.llm.warc import archive_round_trip
+from tillflow.session import new_work_dir
 from tillflow.tables import read_table
 
 URL_RULES = [
@@ -18,3 +21,14 @@ URL_RULES = [
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict of the longest rule that fits, for every page's URL."""
     return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents have equal texts, and which of them stays."""
+    return exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives hold of each page once written, normalised and read back."""
+    records = archive_round_trip(read_table(spark, tables_dir, "pages"), new_work_dir(spark, "archives"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
