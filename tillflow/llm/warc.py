@@ -83,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         .withColumns({"digest": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload"),
                       "row": F.monotonically_increasing_id()}) \
         .withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))) \
-        .write.parquet(f"{work}/pages")
+        .write.option("compression", "zstd").parquet(f"{work}/pages")
     staged = spark.read.parquet(f"{work}/pages")
 
     small = staged.select("block", "row", "page_id", "digest", "payload_bytes")
