@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.llm.exact_dedup import exact_duplicates
+from tillflow.llm.language import identify_language, train_tagger
+from tillflow.llm.pieces import decode_ids, encode_texts
 from tillflow.llm.url_rules import UrlRule, judge_urls
 from tillflow.llm.warc import archive_round_trip
 from tillflow.session import new_work_dir
@@ -18,6 +23,11 @@ URL_RULES = [
 ]
 
 
+def id_remainder(divisor: int) -> Column:
+    """Remainder of the checksum of a document's id, which deals documents into folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict of the longest rule that fits, for every page's URL."""
     return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
@@ -32,3 +42,26 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the archives hold of each page once written, normalised and read back."""
     records = archive_round_trip(read_table(spark, tables_dir, "pages"), new_work_dir(spark, "archives"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def tokenizer_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and digest of the decoded text."""
+    model = tokenizer_model()
+    decoded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents"), model), model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from two of three folds."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(id_remainder(3) == 1, F.lit(False))
+    tagger = train_tagger(docs.filter(~held_out))
+    found = identify_language(docs, tagger)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
