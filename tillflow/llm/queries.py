@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.exact_dedup import exact_duplicates
+from tillflow.llm.jaccard_join import Similarity, similar_documents
 from tillflow.llm.language import identify_language, train_tagger
 from tillflow.llm.pieces import decode_ids, encode_texts
 from tillflow.llm.url_rules import UrlRule, judge_urls
@@ -65,3 +66,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagger = train_tagger(docs.filter(~held_out))
     found = identify_language(docs, tagger)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), Similarity(words=3, percent=90))
