@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 KEY_BITS = 50
 
 Grams = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+Tally = Callable[[np.ndarray, np.ndarray], list[int]]
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -49,11 +50,13 @@ def into_blocks(docs: DataFrame, id_col: str, blocks: int) -> DataFrame:
     return docs.withColumn("block", F.pmod(F.xxhash64(id_col, "text"), F.lit(blocks)).cast("int"))
 
 
-def corpus_counts(docs: DataFrame, grams: Grams, columns: int, owners: int) -> DataFrame:
-    """Totals of all keys: rows ``(block, owner, n, totals)`` for ``look_up``.
+def corpus_counts(docs: DataFrame, grams: Grams, columns: int, owners: int,
+                  tally: Tally | None = None) -> DataFrame:
+    """Totals of all keys: rows ``(block, owner, n, totals, tally)`` for ``look_up``.
 
     ``docs`` has a column ``block``; ``grams`` turns the rows of a block into keys
-    (64-bit, repeats allowed) and their counts (``columns`` by keys).
+    (64-bit, repeats allowed) and their counts (``columns`` by keys).  ``tally`` sums up an
+    owner's distinct keys and their totals; one row of each owner has the result.
     """
 
     def ask(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
@@ -75,11 +78,13 @@ def corpus_counts(docs: DataFrame, grams: Grams, columns: int, owners: int) -> D
         told = [unpack(c.as_py(), n * columns).reshape(columns, n) for c, n in zip(rows["counts"], sizes)]
         keys, totals = _totals(np.concatenate(asked), np.concatenate(told, axis=1))
         found = [pack(totals[:, np.searchsorted(keys, a)].ravel()) for a in asked]
+        summed = [tally(keys, totals.astype(np.int64)) if tally else None] + [None] * (len(sizes) - 1)
         return pa.table({"block": rows["block"], "owner": rows["owner"], "n": rows["n"],
-                         "totals": pa.array(found, pa.binary())})
+                         "totals": pa.array(found, pa.binary()), "tally": pa.array(summed, pa.list_(pa.int64()))})
 
     asked = docs.groupBy("block").applyInArrow(ask, "block int, owner int, n int, keys binary, counts binary")
-    return asked.groupBy("owner").applyInArrow(answer, "block int, owner int, n int, totals binary")
+    return asked.groupBy("owner").applyInArrow(
+        answer, "block int, owner int, n int, totals binary, tally array<long>")
 
 
 def look_up(answers: pa.Table, keys: np.ndarray, columns: int) -> np.ndarray:

@@ -21,13 +21,18 @@ UNDETERMINED = "und"
 
 # Longer words are read in pieces of this many bytes.
 _MOST_BYTES = 24
-# Distinct words a task keeps, and bytes of text it reads before it runs the network.
-_TABLE_WORDS = 200_000
+# Distinct words a worker keeps, and bytes of text it reads before it runs the network.
+_TABLE_WORDS = 400_000
 _READ_BYTES = 4_000_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    """Overwrites ``x``."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 class ByteTagger:
@@ -53,21 +58,27 @@ class ByteTagger:
         """States (directions, words, bytes, width) of equally long words, and what the
         way back needs."""
         w, h = self.weights, self.width
-        both = np.stack([words, words[:, ::-1]])
+        # Both directions look their bytes up in one table.
+        table = w["bytes"].reshape(512, 3 * h)
+        both = np.stack([words.T, words.T[::-1] + np.int64(256)], axis=1)
         state = np.zeros((2, len(words), h), np.float32)
-        states, steps = np.empty((2, *words.shape, h), np.float32), []
-        for t in range(words.shape[1]):
-            seen = np.stack([w["bytes"][0][both[0, :, t]], w["bytes"][1][both[1, :, t]]])
-            held = state @ w["state"] + w["bias"]
+        states, steps = np.empty((2, words.shape[1], len(words), h), np.float32), []
+        for t, at in enumerate(both):
+            seen = table.take(at, axis=0)
+            held = state @ w["state"]
+            held += w["bias"]
             gates = _sigmoid(seen[..., :2 * h] + held[..., :2 * h])
             reset, update = gates[..., :h], gates[..., h:]
-            new = np.tanh(seen[..., 2 * h:] + reset * held[..., 2 * h:])
+            new = reset * held[..., 2 * h:]
+            new += seen[..., 2 * h:]
+            np.tanh(new, out=new)
             if keep:
                 steps.append((state, held[..., 2 * h:], reset, update, new))
-            state = new + update * (state - new)
-            states[:, :, t] = state
-        states[1] = states[1][:, ::-1].copy()
-        return states, steps
+            state = state - new
+            state *= update
+            state += new
+            states[0, t], states[1, -1 - t] = state
+        return states.transpose(0, 2, 1, 3), steps
 
     def _label(self, states: np.ndarray) -> np.ndarray:
         joined = np.concatenate([states[0], states[1]], axis=-1)
@@ -175,6 +186,18 @@ class DocumentPool:
         return out
 
 
+# The last tagger's table stays with the worker, for the tasks that follow.
+_HELD: dict[bytes, DocumentPool] = {}
+
+
+def _pool_of(tagger: ByteTagger) -> DocumentPool:
+    key = tagger.weights["out"].tobytes()
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = DocumentPool(tagger)
+    return _HELD[key]
+
+
 def train_tagger(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text",
                  documents: int = 500, words: int = 20_000) -> ByteTagger:
     """Train on a bounded sample of labelled rows.
@@ -185,13 +208,16 @@ def train_tagger(labelled: DataFrame, lang_col: str = "lang", text_col: str = "t
     their share of the rows.  Without any row the tagger knows no language.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    if not languages:
+        return ByteTagger(languages)
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    drawn = rows.join(sizes, "lang").filter(chance * F.col("rows") < documents)
+    count = F.get(F.array(*[F.lit(sizes[x]) for x in languages]), F.array_position(F.lit(languages), F.col("lang")) - 1)
+    drawn = rows.filter(chance * count < documents)
     lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     counts = drawn.select("lang", F.explode(F.split(lowered, r"[\x20\x09-\x0D]+")).alias("word")) \
         .filter("word <> ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
-    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
     found = []
     for number, lang in enumerate(languages):
         top = counts.filter(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(words)
@@ -205,43 +231,39 @@ def train_tagger(labelled: DataFrame, lang_col: str = "lang", text_col: str = "t
     return tagger
 
 
-def has_letter(text: Column) -> Column:
-    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-
-
-def identify_language(docs: DataFrame, tagger: ByteTagger, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """The most probable language of every whole text: ``(id_col, lang_pred, score)``.
-
-    ``score`` is its pooled probability.  A text that is null or has no letter is
-    ``und`` with score 0, as is every text if the tagger knows no language.  Repeated
-    rows are judged alike.  Only the text decides; other columns are not read.
-    """
-    ship_package(docs.sparkSession)
+def language_of(text: Column, tagger: ByteTagger) -> Column:
+    """``struct<lang, score>``: the most probable language of a text and its pooled
+    probability; ``und`` and 0 for a text that is null or has no letter."""
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pool = DocumentPool(tagger)
+        pool = _pool_of(tagger)
         for column in texts:
-            held, size, parts = [], 0, []
-            for text in column:
-                held.append(text.as_py() or b"")
+            held, size, parts = [], 0, [np.zeros((0, len(tagger.languages)))]
+            for value in column:
+                held.append(value.as_py() or b"")
                 size += len(held[-1])
                 if size >= _READ_BYTES:
                     parts.append(pool.pool(held))
                     held, size = [], 0
-            if held:
-                parts.append(pool.pool(held))
-            chances = np.concatenate(parts) if parts else np.zeros((0, len(tagger.languages)))
+            chances = np.concatenate([*parts, pool.pool(held)] if held else parts)
             best = chances.argmax(axis=1)
             yield pa.StructArray.from_arrays(
                 [pa.array([tagger.languages[i] for i in best], pa.string()),
                  pa.array(np.clip(chances[np.arange(len(best)), best], 0, 1))], ["lang", "score"])
 
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"))
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not tagger.languages:
-        return rows.select(id_col, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    judged = rows.select(id_col, has_letter(F.col("text")).alias("letters"),
-                         judge(F.col("text").cast("binary")).alias("found"))
-    return judged.select(id_col, F.when(F.col("letters"), F.col("found.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
-                         F.when(F.col("letters"), F.col("found.score")).otherwise(0.0).alias("score"))
+        return unknown
+    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), judge(text.cast("binary"))).otherwise(unknown)
+
+
+def identify_language(docs: DataFrame, tagger: ByteTagger, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """The language of every whole text: ``(id_col, lang_pred, score)``; see ``language_of``.
+
+    Repeated rows are judged alike.  Only the text decides; other columns are not read.
+    """
+    ship_package(docs.sparkSession)
+    found = docs.select(F.col(id_col), language_of(F.col(text_col), tagger).alias("found"))
+    return found.select(id_col, F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))

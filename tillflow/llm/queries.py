@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from tillflow.llm.exact_dedup import exact_duplicates
 from tillflow.llm.jaccard_join import Similarity, similar_documents
 from tillflow.llm.language import identify_language, train_tagger
+from tillflow.llm.mixing import mix_sources
+from tillflow.llm.ngram_model import score_texts
+from tillflow.llm.passages import repeated_passages
 from tillflow.llm.pieces import decode_ids, encode_texts
+from tillflow.llm.top_scores import top_scores
 from tillflow.llm.url_rules import UrlRule, judge_urls
 from tillflow.llm.warc import archive_round_trip
 from tillflow.session import new_work_dir
@@ -71,3 +75,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_documents(read_table(spark, tables_dir, "documents"), Similarity(words=3, percent=90))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes."""
+    return mix_sources(read_table(spark, tables_dir, "documents"), weights=(5, 2, 1), share=1.5, most=2) \
+        .select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best partners of every hundredth embedding, by integer inner product."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = rows.filter(finite).select("vec_id", scaled.alias("vector"))
+    return top_scores(vectors.filter(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def removed_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of documents that an earlier document already has, with their offsets."""
+    return repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model learnt from six of seven folds."""
+    scored = score_texts(read_table(spark, tables_dir, "documents"), learn=id_remainder(7) != 2)
+    return scored.select("doc_id", F.coalesce(id_remainder(7) == 2, F.lit(False)).alias("held_out"), "n_tokens",
+                         "n_known", "train_tokens", "base_score", "score")

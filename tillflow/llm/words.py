@@ -53,8 +53,8 @@ def follow(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(0xD6E8FEB86659FD93) + right)
 
 
-def _hash_slice(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words in ``data``, and where each word starts."""
+def _hash_slice(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words in ``data``, and where each word starts and ends."""
     power, inverse = _power_tables(max(_SLICE, 1 << (len(data) - 1).bit_length()) if len(data) else _SLICE)
     space = _SPACE[data]
     edge = np.flatnonzero(space[1:] != space[:-1]) + 1
@@ -64,7 +64,7 @@ def _hash_slice(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     start, end = edges[0::2], edges[1::2]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * inverse[start]), start
+    return mix((sums[end] - sums[start]) * inverse[start]), start, end
 
 
 def _slices(data: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -96,29 +96,34 @@ def binary_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)
 
 
-def word_hashes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a column of texts, in order, and the offsets at which
-    each text's words begin (one more than texts).  ``lower`` folds A to Z only."""
+def text_words(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of a column of texts, in order: hashes, where each begins and ends in the
+    column's bytes, and the offsets at which each text's words begin (one more than texts).
+    ``lower`` folds A to Z only."""
     offsets, data = binary_parts(column)
-    hashes, counts = [], np.zeros(len(offsets) - 1, dtype=np.int64)
-    first = 0
-    while first < len(counts):
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    first, texts = 0, len(offsets) - 1
+    while first < texts:
         # As many whole texts as fit a slice; a longer text is hashed slice by slice.
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _SLICE // 2, "right")) - 1)
         part = data[offsets[first]:offsets[last]]
         part = _LOWER[part] if lower else part
         if last == first + 1:
-            found = [_hash_slice(part[a:b])[0] for a, b in _slices(part)]
-            counts[first] = sum(map(len, found))
-            hashes += found
+            for a, b in _slices(part):
+                hashes, begin, end = _hash_slice(part[a:b])
+                found.append((hashes, begin + (offsets[first] + a), end + (offsets[first] + a)))
         else:
-            # A separator between texts keeps their words apart.
-            ends = (offsets[first + 1:last + 1] - offsets[first]).astype(np.int64)
-            joined = np.insert(part, ends, 0x20)
-            found, starts = _hash_slice(joined)
-            bounds = np.searchsorted(starts, ends + np.arange(len(ends)))
-            counts[first:last] = np.diff(bounds, prepend=0)
-            hashes.append(found)
+            # A separator before each text but the first keeps their words apart.
+            cuts = offsets[first + 1:last] - offsets[first]
+            hashes, begin, end = _hash_slice(np.insert(part, cuts, 0x20))
+            moved = np.searchsorted(cuts + np.arange(len(cuts)), begin) - offsets[first]
+            found.append((hashes, begin - moved, end - moved))
         first = last
-    bounds = np.concatenate(([0], np.cumsum(counts)))
-    return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), bounds
+    hashes, begin, end = (np.concatenate(x) for x in zip(*found))
+    return hashes, begin, end, np.searchsorted(begin, offsets)
+
+
+def word_hashes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a column of texts, and the offsets of each text's words."""
+    hashes, _, _, bounds = text_words(column, lower)
+    return hashes, bounds
