@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_PRICE_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-_ISO_LAYOUT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
-_US_LAYOUT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_PRICE_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+_ISO_LAYOUT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+_US_LAYOUT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def int_text(col: Column, to: str = "int") -> Column:
@@ -22,7 +22,7 @@ def int_text(col: Column, to: str = "int") -> Column:
 
 def long_text_unsigned_plus(col: Column) -> Column:
     """Optional '-' and ASCII digits only, within long range; else null."""
-    return F.when(col.rlike(r"^-?[0-9]+$"), col.try_cast("long"))
+    return F.when(col.rlike(r"^-?[0-9]+\z"), col.try_cast("long"))
 
 
 def price_text(col: Column) -> Column:
