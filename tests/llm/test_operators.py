@@ -14,6 +14,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from tillflow.llm.jaccard_join import Similarity, similar_documents
 from tillflow.llm.language import ByteTagger, identify_language, train_tagger
 from tillflow.llm.mixing import mix_sources
 from tillflow.llm.ngram_model import score_texts
-from tillflow.llm.passages import remove_passages, repeated_passages
+from tillflow.llm.passages import paragraphs, remove_passages, repeated_passages
 from tillflow.llm.pieces import decode_ids, encode_texts
 from tillflow.llm.top_scores import top_scores
 from tillflow.llm.url_rules import UrlRule, judge_urls
@@ -127,6 +128,13 @@ def test_text_scores(docs, no_docs):
     assert score_texts(no_docs, learn).count() == 0
 
 
+def test_paragraphs_do_not_depend_on_the_order_of_texts():
+    texts = [t for _, t, _ in rows()] + ["One two. Three four five.", "Six seven eight nine ten. Eleven."]
+    found = [sorted(paragraphs(pa.array(order), 6)["digest"].tolist()) for order in (texts, texts[::-1])]
+    assert found[0] == found[1] and found[0]
+    assert len(paragraphs(pa.array([None, ""]), 6)["digest"]) == 0
+
+
 def test_pasted_passages_are_found_and_removed(spark, no_docs):
     rng = random.Random(3)
     sentence = lambda: " ".join("".join(rng.choice("klmnop") for _ in range(6)) for _ in range(8)).capitalize() + "."

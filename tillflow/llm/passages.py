@@ -38,7 +38,9 @@ def paragraphs(texts: pa.Array, least_words: int) -> dict[str, np.ndarray]:
     # The paragraph ends where the first sentence starts that is far enough.
     after = np.append(first, len(hashes))
     last = after[np.searchsorted(after, np.minimum(first + least_words, len(hashes)))]
-    inside = last <= bounds[text_of[first] + 1] if len(first) else np.zeros(0, bool)
+    # Only full paragraphs count, so they do not depend on which text comes next.
+    text_end = bounds[text_of[first] + 1]
+    inside = (first + least_words <= text_end) & (last <= text_end)
     first, last = first[inside], last[inside]
     # Sums with falling powers give the digest of any run of words.
     power = np.multiply.accumulate(np.full(len(hashes) + 1, _FACTOR, np.uint64))
