@@ -42,8 +42,9 @@ def invoice_date_ts(col: Column) -> Column:
     elsewhere); the strict datetime parser then rejects impossible dates and
     times.  Any other text gives null.
     """
-    return (F.when(col.rlike(_ISO_LAYOUT), F.try_to_timestamp(col, F.lit("yyyy-M-d H:m:s")))
-            .when(col.rlike(_US_LAYOUT), F.try_to_timestamp(col, F.lit("M/d/yyyy H:m"))))
+    in_utc = F.concat(col, F.lit(" +0000"))  # else the session's time zone would count
+    return (F.when(col.rlike(_ISO_LAYOUT), F.try_to_timestamp(in_utc, F.lit("yyyy-M-d H:m:s xx")))
+            .when(col.rlike(_US_LAYOUT), F.try_to_timestamp(in_utc, F.lit("M/d/yyyy H:m xx"))))
 
 
 def invoice_date_epoch(col: Column) -> Column:

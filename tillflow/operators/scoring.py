@@ -3,6 +3,8 @@ center refinement (Lloyd's rounds) as distributed aggregations."""
 
 from __future__ import annotations
 
+import time
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +25,13 @@ class SegmentModel:
 
 
 def load_model(models: DataFrame, model_name: str) -> SegmentModel:
-    """Read one model's centers to the driver (at most MAX_SEGMENTS rows)."""
-    rows = (models.filter(F.col("model_name") == model_name)
-            .select("segment", "center").dropDuplicates(["segment"])
+    """Read one model's centers to the driver (at most MAX_SEGMENTS rows).  Where the table
+    has a ``version`` column, the newest version of the model counts."""
+    named = models.filter(F.col("model_name") == model_name)
+    if "version" in models.columns:
+        newest = named.agg(F.max("version")).first()[0]
+        named = named.filter(F.col("version").eqNullSafe(F.lit(newest)))
+    rows = (named.select("segment", "center").dropDuplicates(["segment"])
             .orderBy("segment").limit(MAX_SEGMENTS + 1).collect())
     if not rows:
         raise ValueError(f"segmentation model {model_name!r} has no centers")
@@ -142,6 +148,7 @@ def fit(points: DataFrame, start: SegmentModel, name: str, max_rounds: int = 500
         if _same_centers(moved, model, tol):
             return moved
         model = moved
+    warnings.warn(f"centers of {name!r} still moved after {max_rounds} rounds")
     return model
 
 
@@ -154,9 +161,11 @@ def _same_centers(a: SegmentModel, b: SegmentModel, tol: float) -> bool:
 
 
 def model_rows(model: SegmentModel, spark) -> DataFrame:
-    """A model as rows of the model table (model_name, segment, center)."""
-    return spark.createDataFrame([(model.name, s, list(c)) for s, c in model.centers],
-                                 "model_name string, segment int, center array<double>")
+    """A model as rows of the model table (model_name, segment, center, version).  The
+    version is the time of the call in nanoseconds, so a later fit replaces an earlier one."""
+    version = time.time_ns()
+    return spark.createDataFrame([(model.name, s, list(c), version) for s, c in model.centers],
+                                 "model_name string, segment int, center array<double>, version long")
 
 
 def reply_predictions(reply_json: Column) -> Column:

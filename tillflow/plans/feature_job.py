@@ -1,7 +1,8 @@
 """Entry point of the feature job: run the training flow, the live flow or both.
 
 Each enabled flow reads its own input, keeps its own state and writes its own
-feature changelog (and the training flow its quarantine) as Parquet.
+feature changelog (and the training flow its quarantine) as Parquet.  A repeated run
+adds only rows that the outputs lack.
 
     python -m tillflow.plans.feature_job --training-input ... --live-input ... \
         --categories ... --training-output ... --live-output ... [--no-training] [--no-live]
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tillflow.operators.features import FEATURE_COLUMNS, FEATURE_SCHEMA
 from tillflow.plans.live import LiveFlow
 from tillflow.plans.training import FlowOptions, TrainingFlow
+from tillflow.sources.topic import append_new
 
 
 @dataclass(frozen=True)
@@ -55,14 +57,15 @@ def run_feature_job(spark: SparkSession, args: FeatureJobArgs) -> DataFrame:
     outputs = []
     if args.run_training:
         flow = TrainingFlow(spark.read.parquet(args.training_input), categories, options).persist()
-        flow.changelog.write.mode("append").parquet(f"{args.training_output}/features")
-        flow.quarantine.write.mode("append").parquet(f"{args.training_output}/quarantine")
+        append_new(flow.changelog, f"{args.training_output}/features", ["CustomerID", "Count"])
+        append_new(flow.quarantine, f"{args.training_output}/quarantine",
+                   ["topic_partition", "topic_offset", "reason"])
         flow.unpersist()
         outputs.append(spark.read.parquet(f"{args.training_output}/features")
                        .select(*FEATURE_COLUMNS).withColumn("flow", F.lit("training")))
     if args.run_live:
         live = LiveFlow(spark.read.parquet(args.live_input), categories, options)
-        live.changelog.write.mode("append").parquet(f"{args.live_output}/features")
+        append_new(live.changelog, f"{args.live_output}/features", ["CustomerID", "Count"])
         outputs.append(spark.read.parquet(f"{args.live_output}/features")
                        .select(*FEATURE_COLUMNS).withColumn("flow", F.lit("live")))
     if not outputs:

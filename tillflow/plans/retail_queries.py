@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions import parse, text
+from tillflow.functions.times import utc_day
 from tillflow.operators import category as cat_ops
 from tillflow.operators import clean, features, ledger
 from tillflow.plans.training import FlowOptions, TrainingFlow
@@ -217,7 +218,7 @@ def distinct_customers_per_day_approx_from_tables(spark: SparkSession, tables_di
     msgs = clean.distinct_messages(clean.drop_missing_keys(
         read_table(spark, tables_dir, "live_events")
         .select("topic_partition", "topic_offset", "Description", "CustomerID", "currentTs")))
-    return (msgs.groupBy(F.to_date(F.timestamp_millis("currentTs")).alias("day"))
+    return (msgs.groupBy(utc_day(F.col("currentTs")).alias("day"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.approx_count_distinct("CustomerID", 0.01).alias("customers_approx")))
 

@@ -77,12 +77,6 @@ def local_fs_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def ensure_dir(path: str) -> None:
-    """Create a folder on the local file system; remote stores need none."""
-    if is_local_path(path):
-        os.makedirs(local_fs_path(path), exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -2,13 +2,17 @@
 
 Spark replays a micro-batch with the same id and data after a failure.  A batch's
 output is first written to a staging folder and then renamed to
-``<table>/batch_id=<id>``; a batch whose folder exists is already committed and
-is skipped.  Renames are atomic on HDFS and local disks.  Nothing is deleted;
-a staging folder left by a crashed attempt is simply never renamed.
+``<table>/batch_id=<sequence>_<run>_<batch>``; a batch of a run that has such a folder
+is already committed and is skipped.  The run is the id that Spark keeps in the stream's
+checkpoint folder: a restart continues it, and a new checkpoint, whose batches count from
+0 again, is a new run.  Renames are atomic on HDFS and local disks.  Nothing is deleted;
+a staging folder left by a crashed attempt is simply never renamed.  A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,50 +29,56 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def batch_folder(table: str, batch_id: int) -> str:
-    return f"{table}/batch_id={batch_id}"
+def stream_run(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the stream that owns a checkpoint folder; it survives restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
-def commit_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
-    """Write ``df`` as batch ``batch_id`` of the Parquet table at ``table`` unless that
-    batch is already there.  Returns True when it wrote."""
+def commits(spark: SparkSession, table: str) -> list[str]:
+    """Folder names of the committed batches of a table, oldest first."""
+    if not path_exists(spark, table):
+        return []
+    fs, p = _fs(spark, table)
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    return sorted(n for n in names if n.startswith("batch_id="))
+
+
+def run_of(commit: str) -> str:
+    """The run that wrote a committed batch."""
+    return commit.split("_")[2]
+
+
+def commit_batch(df: DataFrame, table: str, batch_id: int, run: str = "single",
+                 key: list[str] | None = None) -> bool:
+    """Write ``df`` as batch ``batch_id`` of ``run`` unless the table has that batch.
+
+    With ``key``, rows that another run has already written are left out, so a stream
+    that starts over under a new checkpoint adds what is new and repeats nothing.
+    Returns True when it wrote."""
     spark = df.sparkSession
-    final = batch_folder(table, batch_id)
-    if path_exists(spark, final):
+    done = commits(spark, table)
+    suffix = f"_{run}_{batch_id}"
+    if any(name.endswith(suffix) for name in done):
         return False
+    others = [f"{table}/{name}" for name in done if run_of(name) != run]
+    if key and others:
+        df = df.join(spark.read.parquet(*others).select(*key).distinct(), key, "left_anti").select(*df.columns)
+    sequence = int(done[-1].split("=")[1].split("_")[0]) + 1 if done else 0
     staging = f"{table}/_staging/{batch_id}-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
+    df.write.mode("errorifexists").parquet(staging)
     fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, final)
+    _, dst = _fs(spark, f"{table}/batch_id={sequence:012d}{suffix}")
     if not fs.rename(src, dst):
-        if not path_exists(spark, final):
-            raise RuntimeError(f"could not commit batch {batch_id} of {table}")
+        raise RuntimeError(f"could not commit batch {batch_id} of {table}")
     return True
 
 
-def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
     """All committed batches of a table (staging folders are not read)."""
-    if not path_exists(spark, table):
-        if schema is None:
-            raise FileNotFoundError(table)
-        return spark.createDataFrame([], schema)
-    reader = spark.read.option("basePath", table)
-    if schema is not None:
-        reader = reader.schema(schema + ", batch_id long")
-    return reader.parquet(f"{table}/batch_id=*")
+    return spark.read.option("basePath", table).parquet(f"{table}/batch_id=*")
 
 
-def latest_batch(spark: SparkSession, table: str) -> int | None:
-    """The highest committed batch id of a table, or None."""
-    if not path_exists(spark, table):
-        return None
-    fs, p = _fs(spark, table)
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            ids.append(int(name.split("=", 1)[1]))
-    return max(ids) if ids else None
+def read_newest(spark: SparkSession, table: str) -> DataFrame | None:
+    """The batch committed last, for tables whose batches are whole versions; or None."""
+    done = commits(spark, table)
+    return spark.read.parquet(f"{table}/{done[-1]}") if done else None
