@@ -3,7 +3,8 @@
 The network is small and trained in numpy by backpropagation through time.  It reads
 each word from both ends and gives every byte a probability for each language; a
 document's probabilities are the means over all its bytes.  A word's bytes do not see
-other words, so each task runs the network once for a distinct word.
+other words, so each task runs the network once for a distinct word.  Words are runs of
+letters: digits, marks and spaces tell nothing about the language and are not read.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ UNDETERMINED = "und"
 # Longer words are read in pieces of this many bytes.
 _MOST_BYTES = 24
 # Distinct words a worker keeps, and bytes of text it reads before it runs the network.
-_TABLE_WORDS = 400_000
+_TABLE_WORDS = 1_000_000
 _READ_BYTES = 4_000_000
+# Lower-cases A to Z and blanks all other ASCII bytes but a to z.
+_LETTERS = bytes(b if b in range(97, 123) or b > 127 else 32 for b in bytes(range(256)).lower())
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -171,7 +174,7 @@ class DocumentPool:
 
     def pool(self, texts: list[bytes]) -> np.ndarray:
         """Probabilities (texts, languages); zero for a text without words."""
-        split = [t.lower().split() for t in texts]
+        split = [t.translate(_LETTERS).split() for t in texts]
         new = set().union(*split).difference(self.rows)
         if len(new) + len(self.rows) > _TABLE_WORDS:
             self.rows, self.sums = {}, self.sums[:0]
@@ -216,7 +219,7 @@ def train_tagger(labelled: DataFrame, lang_col: str = "lang", text_col: str = "t
     count = F.get(F.array(*[F.lit(sizes[x]) for x in languages]), F.array_position(F.lit(languages), F.col("lang")) - 1)
     drawn = rows.filter(chance * count < documents)
     lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    counts = drawn.select("lang", F.explode(F.split(lowered, r"[\x20\x09-\x0D]+")).alias("word")) \
+    counts = drawn.select("lang", F.explode(F.split(lowered, r"[\x00-\x60\x7B-\x7F]+")).alias("word")) \
         .filter("word <> ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     found = []
     for number, lang in enumerate(languages):
