@@ -70,3 +70,14 @@ def test_hot_key_is_split_and_bounded(spark):
     a = running(chunked, ["k"], [F.col("pos")], _aggs(), info).select("pos", "s", "l")
     b = running(plain, ["k"], [F.col("pos")], _aggs(), plain_info).select("pos", "s", "l")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_bursts_and_outliers_do_not_fill_a_chunk(spark):
+    """One row long before all others, a burst and a slow tail: chunks stay near their size."""
+    position = F.when(F.col("id") == 0, F.lit(-10 ** 15)).when(F.col("id") < 900, F.col("id")) \
+        .otherwise(F.col("id") * 10 ** 9)
+    df = spark.range(1000).select(F.lit("hot").alias("k"), position.alias("pos"), F.col("id").alias("v"))
+    chunked, info = assign_chunks(df, ["k"], F.col("pos"), rows_per_chunk=90)
+    sizes = chunked.groupBy("_chunk").agg(F.count("*").alias("n"), F.min("v").alias("first")).orderBy("_chunk").collect()
+    assert info.active and max(r["n"] for r in sizes) <= 2 * 90
+    assert [r["first"] for r in sizes] == sorted(r["first"] for r in sizes)

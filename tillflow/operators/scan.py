@@ -4,10 +4,10 @@ PRECEDING TO CURRENT ROW)`` without sending a hot key to a single task.
 A plain window sends every row of a key to one task.  When one customer, one
 topic partition or the whole stream (a global running maximum) holds a large
 share of the rows, that task sorts that share alone.  Here a key whose row count
-exceeds ``rows_per_chunk`` is cut into consecutive chunks of its order
-(``chunk = floor((position - first position) / width)``), each chunk is its own
-window partition, and each chunk starts from a *carry*: the aggregate of all
-earlier chunks of the same key.  Every supported aggregate is associative, so
+exceeds ``rows_per_chunk`` is cut into consecutive chunks of its order, at
+approximate quantiles of the position so that chunks hold about equally many rows
+also when rows come in bursts.  Each chunk is its own window partition and starts
+from a *carry*: the aggregate of all earlier chunks of the same key.  Every supported aggregate is associative, so
 ``carry (+) running-within-chunk`` equals the running aggregate over the key.
 
 The carry table has one row per (key, chunk) of the hot keys only, so its size
@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 CHUNK = "_chunk"
 HOT = "_hot"
@@ -54,42 +54,40 @@ def assign_chunks(df: DataFrame, keys: list[str], position: Column,
     key (epoch microseconds of the arrival time, an offset, ...).  Keys must be
     non-null to be cut (a null key always stays in chunk 0).  The hottest
     ``max_hot_keys`` keys with more than ``rows_per_chunk`` rows are cut; any
-    other key then has at most total_rows / max_hot_keys rows.  The hot-key list
-    is the only data collected to the driver and is bounded by ``max_hot_keys``.
+    other key then has at most total_rows / max_hot_keys rows.  Only the hot keys and
+    their cuts, one for each ``rows_per_chunk`` rows, are collected to the driver.  Rows
+    of equal position stay together.
     """
-    stats = (df.select(*[F.col(k) for k in keys], position.alias("_pos"))
-             .groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"),
-                  F.max("_pos").alias("_hi")))
-    hot_rows = (stats.filter(F.col("_n") > rows_per_chunk)
-                .orderBy(F.col("_n").desc()).limit(max_hot_keys).collect())
+    placed = df.select(*[F.col(k) for k in keys], position.alias("_pos"))
+    counts = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > rows_per_chunk)
+    hot_rows = counts.dropna(subset=keys).orderBy(F.col("_n").desc()).limit(max_hot_keys).collect()
     if not hot_rows:
         out = df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
         return out, Chunking(tuple(keys), 0, 0, broadcast_rows)
 
-    spark = df.sparkSession
-    chunks = 0
-    widths = []
-    for r in hot_rows:
-        n_chunks = max(1, math.ceil(r["_n"] / rows_per_chunk))
-        span = (r["_hi"] - r["_lo"]) + 1
-        widths.append(max(1, math.ceil(span / n_chunks)))
-        chunks += n_chunks + 1
-    hot_schema = StructType([*stats.schema.fields, StructField("_width", LongType())])
-    hot = spark.createDataFrame([tuple(r) + (w,) for r, w in zip(hot_rows, widths)], hot_schema)
-    renamed = hot.select(*[F.col(k).alias(f"_hk_{i}") for i, k in enumerate(keys)],
-                         "_lo", "_width")
-    cond = None
+    parts = [math.ceil(r["_n"] / rows_per_chunk) for r in hot_rows]
+    schema = StructType([*counts.schema.fields, StructField("_parts", IntegerType())])
+    hot = df.sparkSession.createDataFrame([(*r, n) for r, n in zip(hot_rows, parts)], schema).drop("_n")
+    # Quantiles finer than the chunks serve keys of different sizes alike.
+    fine = 4 * max(parts)
+    cuts = (placed.join(F.broadcast(hot), keys).groupBy(*keys, "_parts")
+            .agg(F.percentile_approx("_pos", [i / fine for i in range(1, fine)], max(10_000, 10 * fine)).alias("_q"))
+            .select(*keys, F.transform(F.sequence(F.lit(1), F.col("_parts") - 1), lambda i: F.get(
+                "_q", F.floor(i * fine / F.col("_parts")).cast("int") - 1)).alias("_cuts")))
+    # Collected once, so that every use of the frame cuts at the same positions.
+    known = df.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
+    renamed = known.select(*[F.col(k).alias(f"_hk_{i}") for i, k in enumerate(keys)], "_cuts")
+    cond = F.lit(True)
     for i, k in enumerate(keys):
-        c = df[k] == F.col(f"_hk_{i}")
-        cond = c if cond is None else cond & c
-    joined = df.join(F.broadcast(renamed), cond, "left")
-    out = (joined
-           .withColumn(CHUNK, F.coalesce(F.floor((position - F.col("_lo")) / F.col("_width")),
-                                         F.lit(0)).cast("long"))
-           .withColumn(HOT, F.col("_lo").isNotNull())
-           .drop(*[f"_hk_{i}" for i in range(len(keys))], "_lo", "_width"))
-    return out, Chunking(tuple(keys), len(hot_rows), chunks, broadcast_rows)
+        cond = cond & (df[k] == F.col(f"_hk_{i}"))
+    out = (df.join(F.broadcast(renamed), cond, "left")
+           .withColumn(HOT, F.col("_cuts").isNotNull()).withColumn(CHUNK, F.lit(0).cast("long")))
+    # The chunk is the number of cuts before the position, found by halving steps.
+    for power in reversed(range(max(parts).bit_length())):
+        cut = F.get("_cuts", F.col(CHUNK).cast("int") + (2 ** power - 1))
+        out = out.withColumn(CHUNK, F.col(CHUNK) + F.when(cut < position, F.lit(2 ** power)).otherwise(F.lit(0)))
+    out = out.drop(*[f"_hk_{i}" for i in range(len(keys))], "_cuts")
+    return out, Chunking(tuple(keys), len(hot_rows), sum(parts), broadcast_rows)
 
 
 def cluster_keys(keys: list[str], chunking: Chunking) -> list[str]:

@@ -407,9 +407,9 @@ def segment_model_fit_from_tables(spark: SparkSession, tables_dir: str,
 
 def fuzzy_name_search_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature names matching each search request, best first, with the 'all' fallback."""
-    from tillflow.operators.search import catalog_names, fuzzy_search
-    names = catalog_names(read_table(spark, tables_dir, "feature_catalog"))
-    return fuzzy_search(read_table(spark, tables_dir, "search_requests"), names)
+    from tillflow.operators.search import fuzzy_search
+    return fuzzy_search(read_table(spark, tables_dir, "search_requests"),
+                        read_table(spark, tables_dir, "feature_catalog"))
 
 
 # ---------------------------------------------------------------- sinks, archives, generation
