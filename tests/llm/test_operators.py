@@ -102,6 +102,15 @@ def test_similar_documents(docs, no_docs, want):
     assert similar_documents(no_docs, want).count() == 0
 
 
+def test_large_clusters_are_compared_in_parts(spark, monkeypatch):
+    """Near copies made up for the test: two groups, each cut into several parts."""
+    texts = [(g * 100 + i, " ".join(f"w{g}x{n}" for n in range(60)) + f" end{i}") for g in range(2) for i in range(30)]
+    near = spark.createDataFrame(texts, "doc_id long, text string")
+    monkeypatch.setattr("tillflow.llm.jaccard_join._PART_SHINGLES", 300)
+    found = {r.doc_id: r.component_id for r in similar_documents(near, Similarity(3, 90)).collect()}
+    assert found == {i: i // 100 * 100 for i, _ in texts}
+
+
 def test_mix_meets_its_targets(docs, no_docs):
     found = mix_sources(docs).collect()
     assert Counter((r.doc_id, r.size) for r in found) == Counter((i, len(words_of(t))) for i, t, _ in rows())

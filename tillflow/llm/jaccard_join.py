@@ -220,10 +220,11 @@ def similar_documents(docs: DataFrame, want: Similarity = Similarity(), id_col:
 
     # One copy of each set, in parts that a task can hold; each pair of parts meets once.
     single = sets.filter("files is not null").groupBy("digest").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-    members = single.join(clusters, "digest")
+    members = single.join(clusters, "digest").withColumn("deal", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
     parts = sets.filter("files is not null").select("digest", "n").distinct().join(clusters, "digest") \
         .groupBy("component").agg(F.ceil(F.sum("n") / _PART_SHINGLES).cast("int").alias("parts"))
-    dealt = members.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")) \
+    # Not joined by component alone: its parts would then stay together in one task.
+    dealt = join_spread(members, parts, "component", "deal").withColumn("part", F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
         .select("component", "digest", "n", "shingles", "part",
                 F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
