@@ -160,6 +160,26 @@ def test_pasted_passages_are_found_and_removed(spark, no_docs):
     assert repeated_passages(no_docs).count() == 0
 
 
+def test_passages_without_sentence_ends_are_found(spark):
+    """Words made up for the test: 51 of them, pasted into texts that hold no sentence end."""
+    rng = random.Random(8)
+    make = lambda n: " ".join("".join(rng.choice("klmnop") for _ in range(7)) for _ in range(n))
+    passages = [make(51) for _ in range(20)]
+    texts = [f"{make(30 + i)} {p} {make(25)}" for _ in range(2) for i, p in enumerate(passages)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages(frame).collect()}
+    assert set(found) == set(range(20, 40))
+    for i, r in found.items():
+        assert r.first_id == i - 20 and r.text in passages[i - 20] and len(r.text.split()) >= 51 - 2 * 7
+        assert texts[i].encode()[r.begin:r.end].decode() == r.text
+
+
+def test_the_first_of_overlapping_repeats_stays_whole(spark):
+    frame = spark.createDataFrame([(1, "very " * 100), (1, "very " * 100), (2, "very " * 60)], "doc_id long, text string")
+    left = {(r.doc_id, r.text.strip()) for r in remove_passages(frame, repeated_passages(frame)).collect()}
+    assert left == {(1, " ".join(["very"] * 20)), (2, "")}
+
+
 def test_url_rules(spark):
     rules = [UrlRule("block", "net"), UrlRule("allow", "a.net", "/en/"), *[UrlRule("block", f"h{i}.org", f"/{i}") for i in range(40)]]
     urls = [None, "", "no scheme", "http://A.net/en/x?q#f", "http://b.a.net/en", "https://xnet/", "http://x.com/y.net/",

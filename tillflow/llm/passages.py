@@ -1,10 +1,12 @@
 """Substring deduplication by hashing lines and short paragraphs.
 
 A text is cut into sentences at line ends and after ``.``, ``!`` and ``?``.  From each
-sentence a paragraph of whole sentences is taken that has just enough words.  Digests of
-the paragraphs, in lower case and without white space, are grouped over all documents;
-the earliest occurrence of each stays, and the others are removed from the text.
-Paragraphs overlap, so a passage that is pasted into other text is found wherever it lies.
+sentence a paragraph of whole sentences is taken that has just enough words.  Paragraphs
+of just enough words also start at words chosen by their hashes alone, at least one in
+every _WINDOW words, so passages without a whole sentence have them too.  Digests of the
+paragraphs, in lower case and without white space, are grouped over all documents; the
+earliest occurrence of each stays, and the others are removed from the text.  Paragraphs
+overlap, so a passage that is pasted into other text is found wherever it lies.
 """
 
 from __future__ import annotations
@@ -15,17 +17,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.corpus_counts import corpus_counts, into_blocks, look_up
+from tillflow.llm.spread import join_spread
 from tillflow.llm.words import binary_parts, mix, text_words
 from tillflow.session import new_work_dir, ship_package
 
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 _LINE_END = ord("\n")
 _FACTOR = 0xC2B2AE3D27D4EB4F
+# Words in a row of which the one with the lowest hash starts a paragraph; a power of two.
+_WINDOW = 8
+
+
+def _slide(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) of each _WINDOW values in a row."""
+    step = 1
+    while step < _WINDOW:
+        values = pick(values[:-step], values[step:])
+        step *= 2
+    return values
+
+
+def _chosen(hashes: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """Positions of the words that have the lowest hash of some window in their text."""
+    if len(hashes) < _WINDOW:
+        return np.zeros(0, np.int64)
+    whole = text_of[:1 - _WINDOW] == text_of[_WINDOW - 1:]
+    lowest = np.where(whole, _slide(hashes, np.minimum), np.uint64(0))
+    # No window around a word has a lowest hash above the word's own.
+    return np.flatnonzero(_slide(np.pad(lowest, _WINDOW - 1), np.maximum) == hashes)
 
 
 def paragraphs(texts: pa.Array, least_words: int) -> dict[str, np.ndarray]:
-    """All paragraphs of the texts: ``text`` (its position), ``begin`` and ``end`` in bytes
-    of the text, and ``digest``.  A paragraph does not go beyond its text; what follows the
+    """All paragraphs of the texts, in order: ``text`` (its position), ``begin`` and ``end`` in
+    bytes of the text, and ``digest``.  A paragraph does not go beyond its text; what follows the
     last full paragraph of a text belongs to that one."""
     offsets, data = binary_parts(texts)
     hashes, begins, ends, bounds = text_words(texts)
@@ -38,6 +62,9 @@ def paragraphs(texts: pa.Array, least_words: int) -> dict[str, np.ndarray]:
     # The paragraph ends where the first sentence starts that is far enough.
     after = np.append(first, len(hashes))
     last = after[np.searchsorted(after, np.minimum(first + least_words, len(hashes)))]
+    chosen = _chosen(hashes, text_of)
+    first, last = np.concatenate((first, chosen)), np.concatenate((last, chosen + least_words))
+    first, last = np.divmod(np.unique(first * (len(hashes) + least_words + 1) + last), len(hashes) + least_words + 1)
     # Only full paragraphs count, so they do not depend on which text comes next.
     text_end = bounds[text_of[first] + 1]
     inside = (first + least_words <= text_end) & (last <= text_end)
@@ -60,7 +87,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, id_col: str = "doc
     occurrence of its first paragraph, and the passage itself.  Documents rank by id; a
     null id has no rank and its document is not searched.  Overlapping paragraphs are
     joined.  Passages of fewer than ``least_words`` words are left alone, as are null
-    texts.  Repeated rows with one id count as one document.
+    texts.  Every passage of ``least_words + _WINDOW - 1`` words is found, wherever it
+    starts; up to ``_WINDOW - 1`` words at each of its ends may stay.  Repeated rows with
+    one id count as one document; different texts with one id are not compared.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -74,47 +103,77 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, id_col: str = "doc
         return digests, np.ones((1, len(digests)), np.uint64)
 
     def repeats(key: tuple[pa.Scalar], rows: pa.Table, answers: pa.Table) -> pa.Table:
-        found = paragraphs(rows["text"], least_words)
-        often = np.flatnonzero(look_up(answers, found["digest"], 1)[0] > 1)
-        ids = rows["id"].to_numpy()
-        offsets, data = binary_parts(rows["text"])
-        spans = [(offsets[t] + a, offsets[t] + b) for t, a, b in zip(*(found[c][often] for c in ("text", "begin", "end")))]
-        return pa.table({
-            "id": pa.array(ids[found["text"][often]], pa.int64()),
-            "begin": pa.array(found["begin"][often], pa.int64()), "end": pa.array(found["end"][often], pa.int64()),
-            "digest": pa.array(found["digest"][often].view(np.int64), pa.int64()),
-            "text": pa.array([data[a:b].tobytes() for a, b in spans], pa.binary())})
+        return _stretches(key[0].as_py(), rows.select(["id", "text"]), answers, least_words)
 
     answers = corpus_counts(texts, grams, 1, blocks)
     texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        repeats, "id long, begin long, end long, digest long, text binary").distinct().write.parquet(f"{work}/repeats")
+        repeats, "block int, stretch long, id long, begin long, text binary, "
+                 "parts array<struct<from:long,to:long,digest:long,again:boolean>>").write.parquet(f"{work}/repeats")
     found = spark.read.parquet(f"{work}/repeats")
 
     # The earliest document comes from a partial minimum, and goes back to each block of
     # documents that asks, so a passage that is everywhere fills no task.
-    rows = found.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    place = F.col("id").cast("decimal(20,0)") * F.lit(1 << 40).cast("decimal(14,0)") + F.col("begin")
-    earliest = rows.groupBy("digest").agg(F.min(place).alias("earliest"), F.min("id").alias("first_id"))
-    asked = rows.select("part", "digest").distinct().join(earliest, "digest")
-    later = rows.join(asked, ["part", "digest"]).filter(place > F.col("earliest"))
-    return later.select("id", "begin", "end", "first_id", "text").groupBy("id").applyInArrow(
+    rows = found.select("block", "stretch", "id", F.inline("parts"))
+    earliest = rows.groupBy("digest").agg(F.min("id").alias("first_id"))
+    later = join_spread(rows, earliest, "digest").filter("again or id > first_id")
+    return later.select("block", "stretch", "from", "to", "first_id").groupBy("block").cogroup(
+        spark.read.parquet(f"{work}/repeats").drop("parts").groupBy("block")).applyInArrow(
         _join_spans, "id long, begin long, end long, first_id long, text string").withColumnRenamed("id", id_col)
 
 
-def _join_spans(spans: pa.Table) -> pa.Table:
-    """Join the overlapping spans of one document."""
-    out: list[dict] = []
-    for span in spans.sort_by([("begin", "ascending"), ("end", "ascending")]).to_pylist():
-        if out and span["begin"] < out[-1]["end"]:
-            new = span["end"] - out[-1]["end"]
-            if new > 0:
-                out[-1]["parts"].append(span["text"][-new:])
-                out[-1]["end"] = span["end"]
-        else:
-            out.append(span | {"parts": [span["text"]]})
+def _stretches(block: int, rows: pa.Table, answers: pa.Table, least_words: int) -> pa.Table:
+    """Stretches of text that repeated paragraphs cover without a gap, with these paragraphs.
+
+    ``again`` marks a paragraph that its own text has before; where the two overlap, it
+    starts at the end of the first, which can then stay whole."""
+    rows = rows.group_by(["id", "text"]).aggregate([])
+    found = paragraphs(rows["text"], least_words)
+    often = look_up(answers, found["digest"], 1)[0] > 1
+    text, begin, end, digest = (found[c][often] for c in ("text", "begin", "end", "digest"))
+    order = np.lexsort((digest, text))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (text[order][1:] != text[order][:-1]) | (digest[order][1:] != digest[order][:-1])
+    first = np.empty(len(order), np.int64)
+    first[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    again = first != np.arange(len(order))
+
+    offsets, data = binary_parts(rows["text"])
+    reach = np.maximum.accumulate(offsets[text] + end)
+    starts = np.ones(len(text), dtype=bool)
+    starts[1:] = (text[1:] != text[:-1]) | ((offsets[text] + begin)[1:] > reach[:-1])
+    head = np.flatnonzero(starts)
+    bounds = np.append(head, len(text))
+    spans = zip((offsets[text] + begin)[head], reach[bounds[1:] - 1])
+    parts = pa.StructArray.from_arrays(
+        [pa.array(np.where(again, np.maximum(begin, end[first]), begin), pa.int64()), pa.array(end, pa.int64()),
+         pa.array(digest.view(np.int64), pa.int64()), pa.array(again)], ["from", "to", "digest", "again"])
+    return pa.table({
+        "block": pa.array(np.full(len(head), block), pa.int32()), "stretch": pa.array(np.arange(len(head)), pa.int64()),
+        "id": pa.array(rows["id"].to_numpy()[text[head]], pa.int64()), "begin": pa.array(begin[head], pa.int64()),
+        "text": pa.array([data[a:b].tobytes() for a, b in spans], pa.binary()),
+        "parts": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), parts)})
+
+
+def _join_spans(spans: pa.Table, stretches: pa.Table) -> pa.Table:
+    """Join the overlapping spans of each stretch, and cut their text from it."""
+    stretch, begin, end, first_id = (spans[c].to_numpy() for c in ("stretch", "from", "to", "first_id"))
+    order = np.lexsort((end, begin, stretch))
+    stretch, begin, end, first_id = stretch[order], begin[order], end[order], first_id[order]
+    # Ends of later stretches are higher, so one running maximum serves all.
+    reach = np.maximum.accumulate((stretch << 32) + end)
+    starts = np.ones(len(order), dtype=bool)
+    starts[1:] = (stretch << 32)[1:] + begin[1:] > reach[:-1]
+    head = np.flatnonzero(starts)
+    end = reach[np.append(head, len(order))[1:] - 1] & 0xFFFFFFFF
+    stretches = stretches.sort_by("stretch")
+    of = stretch[head]
+    at = begin[head] - stretches["begin"].to_numpy()[of]
+    offsets, data = binary_parts(stretches["text"])
+    texts = [data[a:a + n].tobytes().decode("utf-8", "replace") for a, n in zip(offsets[of] + at, end - begin[head])]
     return pa.table({
-        **{c: pa.array([s[c] for s in out], pa.int64()) for c in ("id", "begin", "end", "first_id")},
-        "text": pa.array([b"".join(s["parts"]).decode("utf-8", "replace") for s in out], pa.string())})
+        "id": pa.array(stretches["id"].to_numpy()[of], pa.int64()), "begin": pa.array(begin[head], pa.int64()),
+        "end": pa.array(end, pa.int64()), "first_id": pa.array(first_id[head], pa.int64()),
+        "text": pa.array(texts, pa.string())})
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
