@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.exact_dedup import exact_duplicates, one_space
 from tillflow.llm.jaccard_join import Similarity, similar_documents
-from tillflow.llm.language import UNDETERMINED, language_of, train_tagger
+from tillflow.llm.language import UNDETERMINED, has_letter, language_of, train_tagger
 from tillflow.llm.mixing import mix_sources
 from tillflow.llm.pieces import encode_texts
 from tillflow.llm.queries import tokenizer_model
@@ -22,9 +22,13 @@ from tillflow.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of no language: those without text or without a letter."""
+    """Drop documents of no language: those without text or without a letter.
+
+    Where no document has a label there is no language to tell, and only the letters count."""
     ship_package(spark)
     tagger = train_tagger(docs)
+    if not tagger.languages:
+        return docs.filter(has_letter(F.col("text")))
     return docs.filter(language_of(F.col("text"), tagger)["lang"] != UNDETERMINED)
 
 

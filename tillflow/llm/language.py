@@ -234,6 +234,11 @@ def train_tagger(labelled: DataFrame, lang_col: str = "lang", text_col: str = "t
     return tagger
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def language_of(text: Column, tagger: ByteTagger) -> Column:
     """``struct<lang, score>``: the most probable language of a text and its pooled
     probability; ``und`` and 0 for a text that is null or has no letter."""
@@ -258,7 +263,7 @@ def language_of(text: Column, tagger: ByteTagger) -> Column:
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not tagger.languages:
         return unknown
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), judge(text.cast("binary"))).otherwise(unknown)
+    return F.when(has_letter(text), judge(text.cast("binary"))).otherwise(unknown)
 
 
 def identify_language(docs: DataFrame, tagger: ByteTagger, id_col: str = "doc_id",
