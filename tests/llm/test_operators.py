@@ -102,6 +102,11 @@ def test_similar_documents(docs, no_docs, want):
     assert similar_documents(no_docs, want).count() == 0
 
 
+def test_a_short_document_alone_in_its_block(spark):
+    short = spark.createDataFrame([(1, "two words")], "doc_id long, text string")
+    assert [tuple(r) for r in similar_documents(short, Similarity(words=5)).collect()] == [(1, 1, 1)]
+
+
 def test_large_clusters_are_compared_in_parts(spark, monkeypatch):
     """Near copies made up for the test: two groups, each cut into several parts."""
     texts = [(g * 100 + i, " ".join(f"w{g}x{n}" for n in range(60)) + f" end{i}") for g in range(2) for i in range(30)]

@@ -50,7 +50,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     of fewer words has its whole sequence as one shingle, one without words has none."""
     hashes, bounds = word_hashes(texts)
     joined = hashes.copy()
-    for k in range(1, words):
+    for k in range(1, min(words, len(hashes))):
         joined[:len(hashes) - k] = follow(joined[:len(hashes) - k], hashes[k:])
     sets = []
     for a, b in zip(bounds[:-1], bounds[1:]):
