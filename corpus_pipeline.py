@@ -21,6 +21,15 @@ from tillflow.session import new_work_dir, ship_package
 from tillflow.tables import read_table
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which orders documents by id, null last, and tells those with one id
+    apart by their texts."""
+    number = lambda value: value.cast("decimal(19,0)")
+    rank = F.coalesce(number(F.col("doc_id")), number(F.lit("9223372036854775808")))
+    digest = number(F.shiftrightunsigned(F.xxhash64("text"), 4))
+    return docs.withColumn("row_key", (rank * number(F.lit(1 << 60)) + digest).cast("decimal(38,0)"))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of no language: those without text or without a letter.
 
@@ -43,15 +52,17 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group that shares four fifths of its five-word shingles."""
-    groups = similar_documents(docs, Similarity(words=5, percent=80))
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    keyed = with_row_key(docs)
+    groups = similar_documents(keyed, Similarity(words=5, percent=80), id_col="row_key")
+    kept = groups.filter("row_key = component_id").select("row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources wants it: not at all, once or twice."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"])).filter("copies > 0")
+    keyed = with_row_key(docs)
+    copies = mix_sources(keyed, id_col="row_key").groupBy("row_key").agg(F.max("copies").alias("copies"))
+    taken = keyed.join(copies, "row_key").filter("copies > 0")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
+from tillflow.llm.mixing import mix_sources
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -14,3 +17,19 @@ def documents(spark, rows):
 def test_documents_without_any_language_label_are_kept(spark):
     docs = documents(spark, [(1, "one text"), (2, "\u00e9t\u00e9"), (3, "12 !?"), (4, ""), (5, None)])
     assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {1, 2}
+
+
+def test_near_copies_without_an_id_are_dropped(spark):
+    text = lambda name: " ".join(f"{name}{n}" for n in range(60))
+    rows = [(None, text("a")), (None, text("a") + " end"), (None, text("b")), (7, text("c") + " end"), (-3, text("c")),
+            (2**63 - 1, text("d")), (None, text("d") + " end")]
+    kept = corpus_pipeline.without_near_copies(spark, documents(spark, rows), "").collect()
+    assert Counter((r.doc_id, r.text[0]) for r in kept) == Counter([(None, "a"), (None, "b"), (-3, "c"), (2**63 - 1, "d")])
+
+
+def test_documents_without_an_id_are_mixed_one_by_one(spark):
+    docs = documents(spark, [(None, " ".join(f"w{i}" for _ in range(10 + i % 7))) for i in range(200)])
+    found = corpus_pipeline.mixed_sources(spark, docs, "").collect()
+    words = sum(len(r.text.split()) for r in found)
+    target = mix_sources(docs).first().target
+    assert abs(words - target) <= 20 and set(Counter(r.text for r in found).values()) == {1, 2}
