@@ -12,8 +12,10 @@ from tillflow.llm.jaccard_join import Similarity, similar_documents
 from tillflow.llm.language import identify_language, train_tagger
 from tillflow.llm.mixing import mix_sources
 from tillflow.llm.ngram_model import score_texts
+from tillflow.llm.packing import pack_documents
 from tillflow.llm.passages import repeated_passages
 from tillflow.llm.pieces import decode_ids, encode_texts
+from tillflow.llm.source_audit import audit_sources
 from tillflow.llm.top_scores import top_scores
 from tillflow.llm.url_rules import UrlRule, judge_urls
 from tillflow.llm.warc import archive_round_trip
@@ -102,3 +104,16 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_texts(read_table(spark, tables_dir, "documents"), learn=id_remainder(7) != 2)
     return scored.select("doc_id", F.coalesce(id_remainder(7) == 2, F.lit(False)).alias("held_out"), "n_tokens",
                          "n_known", "train_tokens", "base_score", "score")
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies once all are packed into sequences of 1024 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in the words they use."""
+    return audit_sources(read_table(spark, tables_dir, "documents"))
