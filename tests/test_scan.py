@@ -24,14 +24,15 @@ def _frame(spark, rows):
 def _aggs():
     v = F.col("v")
     return [Running("s", "sum", v), Running("n", "count", v), Running("lo", "min", v),
-            Running("hi", "max", v), Running("f", "first", v), Running("l", "last", v)]
+            Running("hi", "max", v), Running("f", "first", v), Running("l", "last", v), Running("x", "xor", v)]
 
 
 def _expected(df):
     w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     return df.select("pos", F.sum("v").over(w).alias("s"), F.count("v").over(w).alias("n"),
                      F.min("v").over(w).alias("lo"), F.max("v").over(w).alias("hi"),
-                     F.first("v").over(w).alias("f"), F.last("v", True).over(w).alias("l"))
+                     F.first("v").over(w).alias("f"), F.last("v", True).over(w).alias("l"),
+                     F.bit_xor("v").over(w).alias("x"))
 
 
 @settings(max_examples=12, deadline=None)
@@ -40,7 +41,7 @@ def test_running_matches_window(spark, rows, chunk):
     df = _frame(spark, rows)
     chunked, info = assign_chunks(df, ["k"], F.col("pos"), rows_per_chunk=chunk)
     got = running(chunked.repartition("k", "_chunk"), ["k"], [F.col("pos")], _aggs(), info)
-    got = sorted(tuple(r) for r in got.select("pos", "s", "n", "lo", "hi", "f", "l").collect())
+    got = sorted(tuple(r) for r in got.select("pos", "s", "n", "lo", "hi", "f", "l", "x").collect())
     want = sorted(tuple(r) for r in _expected(df).collect())
     assert got == want
 

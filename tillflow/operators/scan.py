@@ -106,7 +106,7 @@ def no_chunks(df: DataFrame, keys: list[str]) -> tuple[DataFrame, Chunking]:
 
 @dataclass(frozen=True)
 class Running:
-    """One running aggregate: ``kind`` is sum, count, min, max, first or last.
+    """One running aggregate: ``kind`` is sum, count, min, max, xor, first or last.
 
     ``last`` is the latest non-null value; ``first`` the value on the first row.
     """
@@ -150,6 +150,9 @@ def running(df: DataFrame, partition: list[str], order: list[Column], aggs: list
         elif a.kind == "max":
             parts.run.append(F.max(a.expr).over(w).alias(run_name))
             parts.carry.append(F.max(a.expr).alias(c_name))
+        elif a.kind == "xor":
+            parts.run.append(F.bit_xor(a.expr).over(w).alias(run_name))
+            parts.carry.append(F.bit_xor(a.expr).alias(c_name))
         elif a.kind == "first":
             parts.run.append(F.first(a.expr).over(w).alias(run_name))
             parts.carry.append(F.min_by(a.expr, order_key).alias(c_name))
@@ -179,6 +182,8 @@ def running(df: DataFrame, partition: list[str], order: list[Column], aggs: list
             prefix_cols.append(F.min(c).over(pw).alias(f"_p_{a.name}"))
         elif a.kind == "max":
             prefix_cols.append(F.max(c).over(pw).alias(f"_p_{a.name}"))
+        elif a.kind == "xor":
+            prefix_cols.append(F.bit_xor(c).over(pw).alias(f"_p_{a.name}"))
         elif a.kind == "first":
             prefix_cols.append(F.first(c).over(pw).alias(f"_p_{a.name}"))
         else:
@@ -199,6 +204,8 @@ def running(df: DataFrame, partition: list[str], order: list[Column], aggs: list
             v = F.least(p, r)
         elif a.kind == "max":
             v = F.greatest(p, r)
+        elif a.kind == "xor":
+            v = F.when(p.isNull(), r).when(r.isNull(), p).otherwise(p.bitwiseXOR(r))
         elif a.kind == "first":
             v = F.when(F.col("_p_rows") > 0, p).otherwise(r)
         else:
