@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tillflow.llm.packing import ChunkEncoder, first_fit_decreasing, pack_documents, pack_group
+from tillflow.llm.packing import first_fit_decreasing, pack_documents, pack_group, text_encoder
 from tillflow.llm.queries import packed_pieces
 from tillflow.tables import read_table
 
@@ -31,10 +31,10 @@ def texts() -> list[str | None]:
 
 
 def test_ids_equal_those_of_whole_texts(tokenizer):
-    encoder, model = ChunkEncoder(tokenizer), Tokenizer.from_file(tokenizer)
-    for text in texts():
+    encode, model = text_encoder(tokenizer), Tokenizer.from_file(tokenizer)
+    for text in [*texts(), " " * 1_000_000, "a<|endoftext|> b"]:
         want = model.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == want
+        assert np.frombuffer(encode(text or ""), "<u4").tolist() == want
 
 
 def test_first_fit_decreasing_takes_the_first_sequence_with_room():

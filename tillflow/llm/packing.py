@@ -10,8 +10,9 @@ powers of two, which need no padding.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import functools
+import json
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,33 +21,41 @@ from pyspark.sql import functions as F
 
 from tillflow.session import ship_package
 
-# Unicode white space.  No token spans the start of white space after other characters.
-_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
-# Distinct chunks whose ids a task remembers before it starts a new table.
-_REMEMBERED = 300_000
+# How byte-level tokenizers part a text before they merge bytes.
+_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class ChunkEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word only once."""
+def _sign_bytes() -> dict[str, int]:
+    """The byte that each sign of a byte-level vocabulary stands for: visible Latin-1 signs for
+    themselves, and the signs from U+0100 for the other bytes in turn."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
-    def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-        self.model = Tokenizer.from_file(tokenizer)
-        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The token ids of a text as little-endian 32-bit integers."""
-        chunks = _CHUNK.findall(text)
-        new = [c for c in set(chunks) if c not in self.known]
-        if new and len(self.known) + len(new) > _REMEMBERED:
-            self.known = {}
-            new = list(set(chunks))
-        for start in range(0, len(new), 1000):
-            part = new[start:start + 1000]
-            for chunk, found in zip(part, self.model.encode_batch(part, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, chunks))
+@functools.cache
+def text_encoder(tokenizer: str) -> Callable[[str], bytes]:
+    """A function from texts to token ids, as little-endian 32-bit integers.
+
+    ``tokenizer`` is the JSON file of a byte-level BPE whose ids follow its merges.  tiktoken
+    reads the same vocabulary several times as fast; it gives up on some texts, such as a
+    million spaces in a row, which the tokenizers library then encodes."""
+    import tiktoken
+    with open(tokenizer, encoding="utf-8") as file:
+        described = json.load(file)
+    sign = _sign_bytes()
+    special = {t["content"]: t["id"] for t in described["added_tokens"]}
+    ranks = {bytes(map(sign.__getitem__, token)): number for token, number in described["model"]["vocab"].items()
+             if token not in special}
+    fast = tiktoken.Encoding(tokenizer, pat_str=_PARTS, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> bytes:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            from tokenizers import Tokenizer
+            return np.array(Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    return encode
 
 
 class OpenSequences:
@@ -156,11 +165,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer)
+        encode_text = text_encoder(tokenizer)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                ids = [encoder.encode(text.as_py() or "") + end for text in part["text"]]
+                ids = [encode_text(text.as_py() or "") + end for text in part["text"]]
                 yield pa.RecordBatch.from_arrays([part["group"], part["id"], pa.array(ids, pa.binary())],
                                                  ["group", "id", "ids"])
 
