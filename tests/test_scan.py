@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.scan import Running, assign_chunks, no_chunks, previous_value, running
+from tillflow.operators.scan import Running, assign_chunks, no_chunks, previous_value, running, totals
 
 rows_strategy = st.lists(
     st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 3), st.one_of(st.none(), st.integers(-50, 50))),
@@ -82,3 +82,26 @@ def test_bursts_and_outliers_do_not_fill_a_chunk(spark):
     sizes = chunked.groupBy("_chunk").agg(F.count("*").alias("n"), F.min("v").alias("first")).orderBy("_chunk").collect()
     assert info.active and max(r["n"] for r in sizes) <= 2 * 90
     assert [r["first"] for r in sizes] == sorted(r["first"] for r in sizes)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=rows_strategy.filter(lambda rows: all(k for k, *_ in rows)), chunk=st.sampled_from([2, 5, 1000]),
+       cut=st.integers(1, 40))
+def test_later_rows_continue_from_totals(spark, rows, chunk, cut):
+    """Rows that come in three parts get the same running values as rows that come at once."""
+    df, before, last, got = _frame(spark, rows), None, None, []
+    for part in (df.filter(F.col("pos") < cut), df.filter(F.col("pos").between(cut, cut + 9)), df.filter(F.col("pos") > cut + 9)):
+        chunked, info = assign_chunks(part.withColumn("w", F.coalesce("v", F.lit(0))), ["k"], F.col("pos"), rows_per_chunk=chunk)
+        values = running(chunked, ["k"], [F.col("pos")], _aggs(), info, before)
+        lagged = previous_value(values, ["k"], [F.col("pos")], F.col("w"), "prev", info, last)
+        got += [tuple(r) for r in lagged.select("pos", "s", "n", "lo", "hi", "f", "l", "x", "prev").collect()]
+        newest = totals(chunked, ["k"], [F.col("pos")], [*_aggs(), Running("prev", "last", F.col("w"))], None if before is None
+                        else before.join(last, "k"))
+        old = before.join(last, "k").join(newest, "k", "left_anti") if before is not None else None
+        kept = [tuple(r) for frame in (newest, old) if frame is not None for r in frame.collect()]
+        whole = spark.createDataFrame(kept, newest.schema)
+        before, last = whole.drop("prev"), whole.select("k", "prev")
+    w = Window.partitionBy("k").orderBy("pos")
+    prev = df.select("pos", F.lag(F.coalesce("v", F.lit(0))).over(w).alias("prev"))
+    assert sorted(got, key=lambda r: r[0]) == sorted((tuple(r) for r in _expected(df).join(prev, "pos").collect()),
+                                                    key=lambda r: r[0])

@@ -13,12 +13,15 @@ from a *carry*: the aggregate of all earlier chunks of the same key.  Every supp
 The carry table has one row per (key, chunk) of the hot keys only, so its size
 is known before it is joined; it is broadcast when that size is below a limit
 and shuffled otherwise.  Keys below the threshold keep chunk 0 and need no carry.
+
+The same holds over time: :func:`totals` keeps the aggregates of all rows so far, one row for
+each key, and :func:`running` continues from them when later rows come.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,105 +119,113 @@ class Running:
     expr: Column
 
 
-@dataclass
-class _Parts:
-    run: list[Column] = field(default_factory=list)
-    carry: list[Column] = field(default_factory=list)
+def _window_value(a: Running, w) -> Column:
+    """The aggregate over the rows of a window up to the current one."""
+    if a.kind == "last":
+        return F.last(a.expr, ignorenulls=True).over(w)
+    plain = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "xor": F.bit_xor, "first": F.first}
+    return plain[a.kind](a.expr).over(w)
+
+
+def _whole_value(a: Running, order_key: Column) -> Column:
+    """The aggregate over all rows of a group."""
+    if a.kind == "first":
+        return F.min_by(a.expr, order_key)
+    if a.kind == "last":
+        return F.max_by(a.expr, F.when(a.expr.isNotNull(), order_key))
+    plain = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "xor": F.bit_xor}
+    return plain[a.kind](a.expr)
+
+
+def _both(kind: str, earlier: Column, later: Column, any_earlier: Column) -> Column:
+    """One aggregate from those of earlier and of later rows."""
+    if kind == "count":
+        return F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0))
+    if kind == "min":
+        return F.least(earlier, later)
+    if kind == "max":
+        return F.greatest(earlier, later)
+    if kind == "first":
+        return F.when(any_earlier, earlier).otherwise(later)
+    if kind == "last":
+        return F.coalesce(later, earlier)
+    joined = earlier.bitwiseXOR(later) if kind == "xor" else earlier + later
+    return F.when(earlier.isNull(), later).when(later.isNull(), earlier).otherwise(joined)
+
+
+def _order_key(order: list[Column]) -> Column:
+    return F.struct(*order) if len(order) > 1 else order[0]
 
 
 def running(df: DataFrame, partition: list[str], order: list[Column], aggs: list[Running],
-            chunking: Chunking) -> DataFrame:
+            chunking: Chunking, before: DataFrame | None = None) -> DataFrame:
     """Add each running aggregate over ``partition`` in ``order`` (frame: all earlier
     rows and the current row).  ``partition`` must contain the chunked keys, and
     when keys are cut, all of ``partition`` must be non-null (use a stand-in value
     for a nullable key).  The carry is computed from ``df`` itself, so when ``df``
     is already hash-partitioned by the chunked keys both branches share one
-    exchange."""
+    exchange.  ``before`` has the :func:`totals` of rows that came before ``df``."""
     if chunking.active and not set(chunking.keys) <= set(partition):
         raise ValueError("window partition must include the chunked keys")
     w = (Window.partitionBy(*cluster_keys(partition, chunking)).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    order_key = F.struct(*order) if len(order) > 1 else order[0]
-    parts = _Parts()
-    for a in aggs:
-        run_name, c_name = f"_run_{a.name}", f"_c_{a.name}"
-        if a.kind == "sum":
-            parts.run.append(F.sum(a.expr).over(w).alias(run_name))
-            parts.carry.append(F.sum(a.expr).alias(c_name))
-        elif a.kind == "count":
-            parts.run.append(F.count(a.expr).over(w).alias(run_name))
-            parts.carry.append(F.count(a.expr).alias(c_name))
-        elif a.kind == "min":
-            parts.run.append(F.min(a.expr).over(w).alias(run_name))
-            parts.carry.append(F.min(a.expr).alias(c_name))
-        elif a.kind == "max":
-            parts.run.append(F.max(a.expr).over(w).alias(run_name))
-            parts.carry.append(F.max(a.expr).alias(c_name))
-        elif a.kind == "xor":
-            parts.run.append(F.bit_xor(a.expr).over(w).alias(run_name))
-            parts.carry.append(F.bit_xor(a.expr).alias(c_name))
-        elif a.kind == "first":
-            parts.run.append(F.first(a.expr).over(w).alias(run_name))
-            parts.carry.append(F.min_by(a.expr, order_key).alias(c_name))
-        elif a.kind == "last":
-            parts.run.append(F.last(a.expr, ignorenulls=True).over(w).alias(run_name))
-            parts.carry.append(
-                F.max_by(a.expr, F.when(a.expr.isNotNull(), order_key)).alias(c_name))
-        else:
-            raise ValueError(f"unknown running aggregate {a.kind}")
-
-    with_run = df.select("*", *parts.run)
+    with_run = df.select("*", *[_window_value(a, w).alias(f"_run_{a.name}") for a in aggs])
+    names = {a.name for a in aggs}
+    keep = [c for c in df.columns if c not in names]
     if not chunking.active:
-        names = {a.name for a in aggs}
-        keep = [c for c in df.columns if c not in names]
-        return with_run.select(*keep, *[F.col(f"_run_{a.name}").alias(a.name) for a in aggs])
+        out = with_run.select(*keep, *[F.col(f"_run_{a.name}").alias(a.name) for a in aggs])
+        return out if before is None else _continued(out, partition, aggs, before, chunking)
 
     carry = (df.filter(F.col(HOT)).groupBy(*partition, CHUNK)
-             .agg(*parts.carry, F.count(F.lit(1)).alias("_c_rows")))
+             .agg(*[_whole_value(a, _order_key(order)).alias(f"_c_{a.name}") for a in aggs],
+                  F.count(F.lit(1)).alias("_c_rows")))
     pw = (Window.partitionBy(*partition).orderBy(CHUNK)
           .rowsBetween(Window.unboundedPreceding, -1))
-    prefix_cols = [F.sum("_c_rows").over(pw).alias("_p_rows")]
-    for a in aggs:
-        c = F.col(f"_c_{a.name}")
-        if a.kind in ("sum", "count"):
-            prefix_cols.append(F.sum(c).over(pw).alias(f"_p_{a.name}"))
-        elif a.kind == "min":
-            prefix_cols.append(F.min(c).over(pw).alias(f"_p_{a.name}"))
-        elif a.kind == "max":
-            prefix_cols.append(F.max(c).over(pw).alias(f"_p_{a.name}"))
-        elif a.kind == "xor":
-            prefix_cols.append(F.bit_xor(c).over(pw).alias(f"_p_{a.name}"))
-        elif a.kind == "first":
-            prefix_cols.append(F.first(c).over(pw).alias(f"_p_{a.name}"))
-        else:
-            prefix_cols.append(F.last(c, ignorenulls=True).over(pw).alias(f"_p_{a.name}"))
+    # The aggregate of aggregates: counts add up, the others are of their own kind.
+    over_chunks = [Running(a.name, "sum" if a.kind == "count" else a.kind, F.col(f"_c_{a.name}")) for a in aggs]
     prefix = (carry.select(*[F.col(p).alias(f"_pk_{i}") for i, p in enumerate(partition)],
-                           F.col(CHUNK).alias("_pk_chunk"), *prefix_cols)
+                           F.col(CHUNK).alias("_pk_chunk"), F.sum("_c_rows").over(pw).alias("_p_rows"),
+                           *[_window_value(a, pw).alias(f"_p_{a.name}") for a in over_chunks])
               .filter(F.col("_p_rows").isNotNull()))
     joined = with_run.join(_sized(prefix, partition, chunking), _carry_condition(with_run, partition),
                            "left")
-    out_cols = []
-    for a in aggs:
-        r, p = F.col(f"_run_{a.name}"), F.col(f"_p_{a.name}")
-        if a.kind == "sum":
-            v = F.when(p.isNull(), r).when(r.isNull(), p).otherwise(p + r)
-        elif a.kind == "count":
-            v = F.coalesce(p, F.lit(0)) + r
-        elif a.kind == "min":
-            v = F.least(p, r)
-        elif a.kind == "max":
-            v = F.greatest(p, r)
-        elif a.kind == "xor":
-            v = F.when(p.isNull(), r).when(r.isNull(), p).otherwise(p.bitwiseXOR(r))
-        elif a.kind == "first":
-            v = F.when(F.col("_p_rows") > 0, p).otherwise(r)
-        else:
-            v = F.coalesce(r, p)
-        out_cols.append(v.alias(a.name))
+    out = joined.select(*keep, *[_both(a.kind, F.col(f"_p_{a.name}"), F.col(f"_run_{a.name}"),
+                                       F.coalesce(F.col("_p_rows") > 0, F.lit(False))).alias(a.name) for a in aggs])
+    return out if before is None else _continued(out, partition, aggs, before, chunking)
+
+
+def _earlier(df: DataFrame, partition: list[str], before: DataFrame, chunking: Chunking) -> DataFrame:
+    """Left join of ``df`` with the totals of its keys, their columns named ``_b_...``.
+
+    Each chunk of a hot key gets its own copy of the key's totals, so the rows stay where
+    they are."""
+    named = before.select(*[F.col(p).alias(f"_bk_{i}") for i, p in enumerate(partition)], F.lit(True).alias("_b_any"),
+                          *[F.col(c).alias(f"_b_{c}") for c in before.columns if c not in partition])
+    same = [df[p] == F.col(f"_bk_{i}") for i, p in enumerate(partition)]
+    if chunking.active:
+        chunks = df.select(*partition, F.col(CHUNK).alias("_bk_chunk")).distinct()
+        named = chunks.join(named, [chunks[p] == named[f"_bk_{i}"] for i, p in enumerate(partition)]).drop(*partition)
+        same.append(df[CHUNK] == F.col("_bk_chunk"))
+    return df.join(named, same, "left")
+
+
+def _continued(out: DataFrame, partition: list[str], aggs: list[Running], before: DataFrame,
+               chunking: Chunking) -> DataFrame:
     names = {a.name for a in aggs}
-    keep = [c for c in joined.columns
-            if not c.startswith(("_run_", "_p_", "_pk_")) and c not in names]
-    return joined.select(*keep, *out_cols)
+    types = {f.name: f.dataType for f in out.schema.fields}
+    joined = _earlier(out, partition, before, chunking)
+    return joined.select(*[c for c in out.columns if c not in names],
+                         *[_both(a.kind, F.col(f"_b_{a.name}"), F.col(a.name), F.coalesce("_b_any", F.lit(False)))
+                           .cast(types[a.name]).alias(a.name) for a in aggs])
+
+
+def totals(df: DataFrame, partition: list[str], order: list[Column], aggs: list[Running],
+           before: DataFrame | None = None) -> DataFrame:
+    """The aggregates over all rows of each key of ``df`` and over those in ``before``: what
+    later rows continue from.  One row for each key of ``df``, which a plain aggregation
+    finds, so a hot key needs no cutting."""
+    out = df.groupBy(*partition).agg(*[_whole_value(a, _order_key(order)).alias(a.name) for a in aggs])
+    return out if before is None else _continued(out, partition, aggs, before, Chunking(tuple(partition)))
 
 
 def _carry_condition(df: DataFrame, partition: list[str]) -> Column:
@@ -237,9 +248,16 @@ def _sized(prefix: DataFrame, partition: list[str], chunking: Chunking) -> DataF
 
 
 def previous_value(df: DataFrame, partition: list[str], order: list[Column], value: Column,
-                   name: str, chunking: Chunking) -> DataFrame:
+                   name: str, chunking: Chunking, before: DataFrame | None = None) -> DataFrame:
     """``lag(value, 1)`` over ``partition`` in ``order`` (null on a key's first row),
-    also across chunks: a chunk's first row takes the last value of earlier chunks."""
+    also across chunks: a chunk's first row takes the last value of earlier chunks.
+
+    ``before`` has the last value of rows that came before ``df``, in a column ``name``; then
+    no value may be null."""
+    if before is not None:
+        inside = previous_value(df, partition, order, value, name, chunking)
+        joined = _earlier(inside, partition, before, chunking)
+        return joined.select(*df.columns, F.coalesce(name, f"_b_{name}").alias(name))
     w = Window.partitionBy(*cluster_keys(partition, chunking)).orderBy(*order)
     lagged = df.withColumn("_lag_in_chunk", F.lag(value, 1).over(w)) \
                .withColumn("_lag_first", F.row_number().over(w) == 1)
