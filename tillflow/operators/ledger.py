@@ -11,17 +11,10 @@ from tillflow.operators.scan import Chunking, Running, running
 LEDGER_KEY = ["CustomerID", "StockCode"]
 
 
-def quantity_ledger(lines: DataFrame, order: list[Column], chunking: Chunking,
-                    key: list[str] | None = None) -> DataFrame:
-    """Running ledger of typed, valid raw lines (see ``clean.typed_raw_fields``).
-
-    Per key: ``Quantity`` is the running sum of positive quantities and
-    ``QuantityCanceled`` the running sum of -q over negative ones (64-bit).  The
-    invoice number (cancellation prefix removed), description, date text, price
-    and parsed date stay those of the key's first line.
-    """
+def ledger_aggregates() -> list[Running]:
+    """What a ledger keeps of typed lines: both quantities, and details of the first line."""
     q = F.col("_qty").cast("long")
-    aggs = [
+    return [
         Running("Quantity", "sum", F.greatest(q, F.lit(0).cast("long"))),
         Running("QuantityCanceled", "sum", F.greatest(-q, F.lit(0).cast("long"))),
         Running("_first_invoice", "first", text.strip_cancel_prefix(F.col("InvoiceNo"))),
@@ -30,7 +23,19 @@ def quantity_ledger(lines: DataFrame, order: list[Column], chunking: Chunking,
         Running("_first_price", "first", F.col("_price")),
         Running("_first_epoch", "first", F.col("_date_epoch")),
     ]
-    return running(lines, key or LEDGER_KEY, order, aggs, chunking)
+
+
+def quantity_ledger(lines: DataFrame, order: list[Column], chunking: Chunking,
+                    key: list[str] | None = None, before: DataFrame | None = None) -> DataFrame:
+    """Running ledger of typed, valid raw lines (see ``clean.typed_raw_fields``).
+
+    Per key: ``Quantity`` is the running sum of positive quantities and
+    ``QuantityCanceled`` the running sum of -q over negative ones (64-bit).  The
+    invoice number (cancellation prefix removed), description, date text, price
+    and parsed date stay those of the key's first line.  ``before`` has the ledgers' totals
+    after earlier lines.
+    """
+    return running(lines, key or LEDGER_KEY, order, ledger_aggregates(), chunking, before)
 
 
 def ledger_rows(ledger: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import category as cat_ops
 from tillflow.operators import clean, features, ledger
-from tillflow.operators.scan import CHUNK, HOT, assign_chunks, cluster_keys
+from tillflow.operators.scan import CHUNK, HOT, Running, assign_chunks, cluster_keys, totals
 from tillflow.session import checkpoint_root
 
 ARRIVAL_COLS = ["ingest_ts", "topic_partition", "topic_offset"]
@@ -42,16 +42,33 @@ class FlowOptions:
     max_hot_keys: int = 10_000
 
 
+@dataclass(frozen=True)
+class FlowTotals:
+    """What the flow keeps of the lines it has seen: one row per ledger, per description of a
+    customer, and per customer.  Later lines continue from it."""
+
+    ledgers: DataFrame
+    descriptions: DataFrame
+    customers: DataFrame
+
+
+FLOW_TOTAL_KEYS = {"ledgers": ["CustomerID", "_stock_key"], "descriptions": ["CustomerID", "Description"],
+                   "customers": ["CustomerID"]}
+
+
 class TrainingFlow:
     """Lazily built stages of the training flow over raw lines and category rows."""
 
     def __init__(self, lines: DataFrame, category_source: DataFrame,
-                 options: FlowOptions = FlowOptions(), position: Column | None = None):
+                 options: FlowOptions = FlowOptions(), position: Column | None = None,
+                 before: FlowTotals | None = None):
         """``position`` is a long that grows along arrival order within a customer,
-        used to cut hot customers into chunks (default: ingest time in microseconds)."""
+        used to cut hot customers into chunks (default: ingest time in microseconds).
+        ``before`` has the totals after all lines that arrived earlier than ``lines``."""
         self.lines = lines
         self.category_source = category_source
         self.options = options
+        self.before = before or FlowTotals(None, None, None)
         self.position = position if position is not None else F.unix_micros(F.col("ingest_ts"))
 
     @cached_property
@@ -92,7 +109,7 @@ class TrainingFlow:
     def ledger(self) -> DataFrame:
         """Running ledger rows with the internal first-line columns."""
         return ledger.quantity_ledger(self.valid, arrival_order(), self.chunking,
-                                      key=["CustomerID", "_stock_key"])
+                                      key=FLOW_TOTAL_KEYS["ledgers"], before=self.before.ledgers)
 
     @cached_property
     def categorised(self) -> DataFrame:
@@ -120,11 +137,26 @@ class TrainingFlow:
             out = out.checkpoint(eager=True).repartition(*cluster_keys(["CustomerID"], self.chunking))
         return out
 
+    @cached_property
+    def changes(self) -> DataFrame:
+        """Accepted rows with the change each makes to the customer's cancelled total."""
+        return features.cancelled_delta(self.accepted, arrival_order(), self.chunking,
+                                        before=self.before.descriptions)
+
     @cached_property
     def stats(self) -> DataFrame:
-        with_delta = features.cancelled_delta(self.accepted, arrival_order(), self.chunking)
-        return features.running_stats(with_delta, arrival_order(), self.chunking,
-                                      extra=[features.cancelled_total()])
+        return features.running_stats(self.changes, arrival_order(), self.chunking,
+                                      extra=[features.cancelled_total()], before=self.before.customers)
+
+    @property
+    def totals(self) -> FlowTotals:
+        """The totals after these lines, of the keys that they touch."""
+        def after(rows: DataFrame, name: str, aggs: list[Running]) -> DataFrame:
+            return totals(rows, FLOW_TOTAL_KEYS[name], arrival_order(), aggs, getattr(self.before, name))
+        customer = [*features.stat_aggregates(), features.cancelled_total(), Running("_date", "last", F.col("InvoiceDate"))]
+        return FlowTotals(after(self.valid, "ledgers", ledger.ledger_aggregates()),
+                          after(self.accepted, "descriptions", [features.latest_cancelled()]),
+                          after(self.changes, "customers", customer))
 
     @cached_property
     def changelog_with_source(self) -> DataFrame:
@@ -168,29 +200,23 @@ class TrainingFlow:
             F.sum("_sum").alias("_sum"), *[F.sum(f"_s{k}").alias(f"_s{k}") for k in n_cat],
             *[F.sum(f"_n{k}").alias(f"_n{k}") for k in n_cat],
             F.sum("_qc").alias("_qc_total"), F.max_by("_date", "_last").alias("_date"))
-        total = F.col("_sum").cast("double")
-        rows = per_cust.select(
-            "CustomerID", "Count", F.timestamp_seconds("_date").alias("InvoiceDate"), "Min",
-            F.greatest(F.col("_max"), F.lit(0.0)).alias("Max"), (total / F.col("Count")).alias("Mean"),
-            total.alias("Sum"),
-            *[F.when(F.col(f"_n{k}") > 0, F.col(f"_s{k}").cast("double") / F.col(f"_n{k}"))
-              .otherwise(F.lit(0.0)).alias(f"categ_{k}") for k in n_cat],
-            F.col("_qc_total").cast("int").alias("QuantityCanceled"))
-        return features.churn_label(rows, self.options.seed).select(*features.FEATURE_COLUMNS)
+        return features.current_rows(per_cust, self.options.seed)
 
     def persist(self) -> TrainingFlow:
-        """Keep the de-duplicated messages and the categorised ledger rows once they
-        are computed, so writing both the changelog and the quarantine runs the
+        """Keep the de-duplicated messages, the categorised ledger rows and the changes once
+        they are computed, so writing changelog, quarantine and totals runs the
         flow once.  Lost blocks are recomputed from lineage."""
         from pyspark import StorageLevel
         self.__dict__["_prepared"] = (self.messages.persist(StorageLevel.MEMORY_AND_DISK),
                                       self.chunking)
         self.__dict__["categorised"] = self.categorised.persist(StorageLevel.MEMORY_AND_DISK)
+        self.__dict__["changes"] = self.changes.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def unpersist(self) -> None:
         self.messages.unpersist()
         self.categorised.unpersist()
+        self.changes.unpersist()
 
     @cached_property
     def quarantine(self) -> DataFrame:
