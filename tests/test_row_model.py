@@ -1,5 +1,5 @@
-"""The window-based training flow equals a row-by-row model of the same rules (the
-per-customer state update the streaming job uses), on random raw lines."""
+"""The window-based training flow equals a row-by-row model of the same rules, on random
+raw lines."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ import pandas as pd
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from tillflow.operators import category as cat_ops
 from tillflow.operators import clean
 from tillflow.plans.training import TrainingFlow
-from tillflow.streaming.feature_state import training_state_update
 
 RAW = ("topic_partition int, topic_offset long, ingest_ts timestamp, src_file string, "
        "src_line long, InvoiceNo string, StockCode string, Description string, Quantity string, "
@@ -30,44 +30,38 @@ line = st.tuples(
     st.booleans())
 
 
-class _State:
-    def __init__(self):
-        self.value = None
+FEATURES = ["CustomerID", "Count", "Min", "Max", "Sum", "Mean", "categ_0", "categ_2", "QuantityCanceled"]
 
-    @property
-    def exists(self):
-        return self.value is not None
 
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
+def _customer_features(customer: str, lines) -> list[tuple]:
+    """Feature rows of one customer, line by line in arrival order."""
+    ledgers, cancelled, amounts, out = {}, {}, [], []
+    for r in lines:
+        if not r.valid:
+            continue
+        entry = ledgers.setdefault(r.StockCode, {"bought": 0, "cancelled": 0, "first": r})
+        entry["bought"] += max(int(r.qty), 0)
+        entry["cancelled"] += max(-int(r.qty), 0)
+        first = entry["first"]
+        if entry["bought"] <= entry["cancelled"] or pd.isna(first.Category):
+            continue
+        amounts.append((first.price * entry["bought"], int(first.Category)))
+        cancelled[first.Description] = entry["cancelled"]
+        every = [a for a, _ in amounts]
+        means = [[a for a, c in amounts if c == k] or [0.0] for k in (0, 2)]
+        out.append((customer, len(every), min(every), max(0.0, *every), sum(every), sum(every) / len(every),
+                    *[sum(m) / len(m) for m in means], sum(cancelled.values())))
+    return out
 
 
 def _row_model(spark, lines_df, cats_df):
-    """Feed each customer's typed lines, in arrival order, through the state update."""
     typed = clean.typed_raw_fields(clean.drop_missing_keys(clean.distinct_messages(lines_df)))
-    typed = typed.withColumn("reasons", clean.field_failures(typed))
-    from tillflow.operators import category as cat_ops
-    rows = cat_ops.join_category_trimmed(typed, cat_ops.category_dimension(cats_df)).select(
-        "topic_partition", "topic_offset", "ingest_ts", "CustomerID", "StockCode", "InvoiceNo",
-        "Description", "InvoiceDate", "_qty", "_price", "_date_epoch", "_valid", "reasons",
-        "Category").toPandas()
-    rows = rows.rename(columns={"_qty": "qty", "_price": "price", "_date_epoch": "date_epoch",
-                                "_valid": "valid"})
-    out = []
-    for customer, group in rows.groupby("CustomerID"):
-        for frame in training_state_update((customer,), iter([group]), _State()):
-            out.append(frame)
-    cols = ["CustomerID", "Count", "Min", "Max", "Sum", "Mean", "categ_0", "categ_2",
-            "QuantityCanceled"]
-    if not out:
-        return pd.DataFrame({c: pd.Series(dtype="object" if c == "CustomerID" else "float64")
-                             for c in cols})
-    result = pd.concat(out)
-    return result[result["kind"] == "feature"]
+    rows = cat_ops.join_category_trimmed(typed, cat_ops.category_dimension(cats_df)).toPandas()
+    rows = rows.sort_values(["ingest_ts", "topic_partition", "topic_offset"])
+    rows = rows.rename(columns={c: c.removeprefix("_") for c in ("_qty", "_price", "_valid")})
+    out = [r for customer, group in rows.groupby("CustomerID")
+           for r in _customer_features(customer, group.itertuples(index=False))]
+    return pd.DataFrame(out, columns=FEATURES)
 
 
 @settings(max_examples=8, deadline=None)

@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from sql_check import assert_same
 from tillflow.session import new_work_dir
-from tillflow.streaming import jobs
+from tillflow.streaming import commit, jobs
 from tillflow.streaming.commit import read_batches
+from tillflow.streaming.offsets import new_messages, seen_offsets
 
 SCORED = jobs.SCORED_EVENT_SCHEMA
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -46,23 +48,50 @@ def test_latency_stream_applies_grace_per_message(spark):
     assert all(r["sum"] == 7 * r["count"] and r["avgTime"] == 7.0 for r in windows)
 
 
-def test_training_stream_equals_batch(spark):
-    from tillflow.plans.training import TrainingFlow
+@pytest.mark.parametrize("rows_per_chunk", [2_000_000, 4])
+def test_training_stream_equals_batch(spark, rows_per_chunk):
+    """Also when one customer's lines of a micro-batch are split over tasks."""
+    from tillflow.plans.training import FlowOptions, TrainingFlow
     raw = jobs.RAW_LINE_SCHEMA
     rows = []
     for i in range(30):
         rows.append((0, i, BASE + dt.timedelta(minutes=i), "f.csv", i + 1, str(100 + i),
                      "ABC"[i % 3], ["MUG", "LAMP "][i % 2], str((i % 5) - 1),
-                     "2021-01-01 10:00:00", f"{1 + i % 3}.50", f"c{i % 4}", "UK"))
+                     "2021-01-01 10:00:00", f"{1 + i % 3}.50", f"c{i % 7 // 4}", "UK"))
     rows.append(rows[5])  # a redelivered copy in a later round
     cats = spark.createDataFrame([(1, "MUG", "0"), (2, "LAMP", "2")],
                                  "row_no long, key string, value string")
     sink = new_work_dir(spark, "training_sink")
     _run_rounds(spark, [rows[:10], rows[10:20], rows[20:]], raw,
-                lambda src, ck: jobs.start_training_features_stream(spark, src, cats, sink, ck))
+                lambda src, ck: jobs.start_training_features_stream(
+                    spark, src, cats, sink, ck, FlowOptions(rows_per_chunk=rows_per_chunk)))
     streamed = read_batches(spark, f"{sink}/features").select(
         "CustomerID", "Count", "InvoiceDate", "Min", "Max", "Mean", "Sum", "categ_0", "categ_1",
         "categ_2", "categ_3", "categ_4", "QuantityCanceled", "Churn")
     batch = TrainingFlow(spark.createDataFrame(rows, raw), cats).changelog
     assert_same(streamed.toPandas(), batch.toPandas())
     assert streamed.select(F.count("*")).first()[0] == batch.count()
+
+
+def test_offsets_kept_do_not_grow_with_the_topic(spark):
+    """Late and repeated messages are told apart, and only the latest offsets are kept."""
+    seen, taken = None, []
+    batches = [[1, 2, 4], [2, 3, 5, 6], [1, 6, 7, 8, 9, 10, 11], [5, 12, 13, 14, 15]]
+    for offsets in batches:
+        batch = spark.createDataFrame([(0, o) for o in offsets], "topic_partition int, topic_offset long")
+        taken += [r[1] for r in new_messages(batch, seen, reach=4).collect()]
+        seen = spark.createDataFrame(seen_offsets(batch, seen, reach=4).collect(), batch.schema)
+        assert seen.count() <= 4
+    assert sorted(taken) == list(range(1, 16))
+
+
+def test_table_of_changes_keeps_the_newest_row_of_each_key(spark, monkeypatch):
+    monkeypatch.setattr(commit, "WHOLE_EVERY", 3)
+    table, want = new_work_dir(spark, "changes"), {}
+    for number in range(8):
+        rows = [(k, number) for k in range(number % 4, 10, 3)]
+        commit.commit_changes(spark.createDataFrame(rows, "k long, v long"), table, ["k"], number)
+        earlier = commit.read_changes(spark, table, ["k"], ("single", number))
+        assert earlier is None if number == 0 else {r["k"]: r["v"] for r in earlier.collect()} == want
+        want |= dict(rows)
+        assert {r["k"]: r["v"] for r in commit.read_changes(spark, table, ["k"]).collect()} == want

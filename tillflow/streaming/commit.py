@@ -8,6 +8,9 @@ checkpoint folder: a restart continues it, and a new checkpoint, whose batches c
 0 again, is a new run.  Renames are atomic on HDFS and local disks.  Nothing is deleted;
 a staging folder left by a crashed attempt is simply never renamed.  A table has one
 writer at a time.
+
+A table of changes (:func:`commit_changes`) keeps one row per key, such as the running totals
+of customers: a batch writes only the keys that it changed.
 """
 
 from __future__ import annotations
@@ -16,6 +19,11 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+# In a table of changes, each so-many-th commit holds all keys, so that reads stay short.
+WHOLE_EVERY = 20
 
 
 def _fs(spark: SparkSession, path: str):
@@ -78,7 +86,41 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.option("basePath", table).parquet(f"{table}/batch_id=*")
 
 
-def read_newest(spark: SparkSession, table: str) -> DataFrame | None:
-    """The batch committed last, for tables whose batches are whole versions; or None."""
+def _commits_before(spark: SparkSession, table: str, batch: tuple[str, int] | None) -> list[str]:
+    """Commits of a table without that of ``batch`` (run, batch id), which may be replayed."""
     done = commits(spark, table)
+    return done if batch is None else [name for name in done if not name.endswith(f"_{batch[0]}_{batch[1]}")]
+
+
+def read_newest(spark: SparkSession, table: str, before: tuple[str, int] | None = None) -> DataFrame | None:
+    """The batch committed last, for tables whose batches are whole versions; or None.
+    ``before`` names a batch (run, batch id) that is left out."""
+    done = _commits_before(spark, table, before)
     return spark.read.parquet(f"{table}/{done[-1]}") if done else None
+
+
+def read_changes(spark: SparkSession, table: str, key: list[str],
+                 before: tuple[str, int] | None = None) -> DataFrame | None:
+    """The current row of every key of a table of changes; or None.  ``before`` names a batch
+    (run, batch id) that is left out, so a replayed batch finds what it found at first."""
+    done = _commits_before(spark, table, before)
+    if not done:
+        return None
+    recent = done[(len(done) - 1) // WHOLE_EVERY * WHOLE_EVERY:]
+    rows = spark.read.option("basePath", table).parquet(*[f"{table}/{name}" for name in recent])
+    if len(recent) == 1:
+        return rows.drop("batch_id")
+    others = [c for c in rows.columns if c not in [*key, "batch_id"]]
+    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), "batch_id").alias("_row"))
+    return newest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+
+def commit_changes(changed: DataFrame, table: str, key: list[str], batch_id: int, run: str = "single") -> bool:
+    """Write the new rows of the keys that a batch changed, one row per key, unless the table
+    has that batch."""
+    spark = changed.sparkSession
+    if len(commits(spark, table)) % WHOLE_EVERY == 0:
+        current = read_changes(spark, table, key, (run, batch_id))
+        if current is not None:
+            changed = changed.unionByName(current.join(changed.select(*key), key, "left_anti"))
+    return commit_batch(changed, table, batch_id, run)
