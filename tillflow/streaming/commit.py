@@ -52,8 +52,8 @@ def commits(spark: SparkSession, table: str) -> list[str]:
 
 
 def run_of(commit: str) -> str:
-    """The run that wrote a committed batch."""
-    return commit.split("_")[2]
+    """The run that wrote a committed batch, given its folder."""
+    return commit.split("_")[-2]
 
 
 def commit_batch(df: DataFrame, table: str, batch_id: int, run: str = "single",
