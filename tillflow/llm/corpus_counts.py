@@ -15,10 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.held import release_held
+
 # Leading bits of a 64-bit key that are told apart.
 KEY_BITS = 50
 
-Grams = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+# Keys that are looked up in one go.
+_LOOKED_UP = 1 << 18
+
+Grams = Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]
 Tally = Callable[[np.ndarray, np.ndarray], list[int]]
 
 
@@ -41,6 +46,13 @@ def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts[:, order], first, axis=1) if len(first) else counts
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and how often each occurs; ``keys`` are sorted in place."""
+    keys.sort()
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.diff(first, append=len(keys)).astype(np.uint64)[None, :]
+
+
 def short_keys(keys: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(64 - KEY_BITS)
 
@@ -55,13 +67,15 @@ def corpus_counts(docs: DataFrame, grams: Grams, columns: int, owners: int,
     """Totals of all keys: rows ``(block, owner, n, totals, tally)`` for ``look_up``.
 
     ``docs`` has a column ``block``; ``grams`` turns the rows of a block into keys
-    (64-bit, repeats allowed) and their counts (``columns`` by keys).  ``tally`` sums up an
+    (64-bit, repeats allowed) and their counts (``columns`` by keys; None: one each).  ``tally`` sums up an
     owner's distinct keys and their totals; one row of each owner has the result.
     """
 
     def ask(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        release_held()
         keys, counts = grams(rows)
-        keys, counts = _totals(short_keys(keys), counts)
+        keys = short_keys(keys)
+        keys, counts = _distinct(keys) if counts is None else _totals(keys, counts)
         owner = (keys * np.uint64(owners) >> np.uint64(KEY_BITS)).astype(np.int64)
         bounds = np.flatnonzero(np.diff(owner, prepend=-1, append=owners))
         parts = list(zip(bounds[:-1], bounds[1:]))
@@ -93,7 +107,10 @@ def look_up(answers: pa.Table, keys: np.ndarray, columns: int) -> np.ndarray:
     if not parts:
         return np.zeros((columns, len(keys)), np.int64)
     totals = np.concatenate([unpack(p["totals"], p["n"] * columns).reshape(columns, -1) for p in parts], axis=1)
-    asked, where = np.unique(short_keys(keys), return_inverse=True)
+    asked = _distinct(short_keys(keys))[0]
     if len(asked) != totals.shape[1]:
         raise ValueError("a block looks up other keys than it asked for")
-    return totals[:, where].astype(np.int64)
+    found = np.empty((columns, len(keys)), np.int64)
+    for at in range(0, len(keys), _LOOKED_UP):
+        found[:, at:at + _LOOKED_UP] = totals[:, np.searchsorted(asked, short_keys(keys[at:at + _LOOKED_UP]))]
+    return found

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.components import connected_components
 from tillflow.llm.corpus_counts import corpus_counts, into_blocks, look_up, pack, unpack
 from tillflow.llm.spread import join_spread
-from tillflow.llm.words import follow, mix, word_hashes
+from tillflow.llm.words import follow, mix, text_slices, word_hashes
 from tillflow.session import new_work_dir, ship_package
 
 _BITS = 2048
@@ -48,6 +48,15 @@ class Similarity:
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, sorted, and the offsets of the texts' sets.  A text
     of fewer words has its whole sequence as one shingle, one without words has none."""
+    parts, sizes = [np.zeros(0, np.uint64)], [0]
+    for _, some in text_slices(texts):
+        sets = _shingle_sets(some, words)
+        parts.append(np.concatenate(sets))
+        sizes += map(len, sets)
+    return np.concatenate(parts), np.cumsum(sizes)
+
+
+def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     hashes, bounds = word_hashes(texts)
     joined = hashes.copy()
     for k in range(1, min(words, len(hashes))):
@@ -58,7 +67,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
             sets.append(np.unique(joined[a:b - words + 1]))
         else:
             sets.append(np.array([functools.reduce(follow, hashes[a:b, None])[0]] if b > a else [], np.uint64))
-    return (np.concatenate(sets) if sets else hashes), np.cumsum([0, *map(len, sets)])
+    return sets
 
 
 class SignatureTree:
@@ -162,9 +171,8 @@ def _describe(docs: DataFrame, want: Similarity, blocks: int) -> DataFrame:
     """For each document the size and digest of its set and, if it may have a partner,
     the shingles it is filed under and the whole set."""
 
-    def grams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        shingles, _ = shingle_sets(rows["text"], want.words)
-        return shingles, np.ones((1, len(shingles)), np.uint64)
+    def grams(rows: pa.Table) -> tuple[np.ndarray, None]:
+        return shingle_sets(rows["text"], want.words)[0], None
 
     def describe(key: tuple[pa.Scalar], rows: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, bounds = shingle_sets(rows["text"], want.words)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.held import held
 from tillflow.session import ship_package
 
 UNDETERMINED = "und"
@@ -189,18 +190,6 @@ class DocumentPool:
         return out
 
 
-# The last tagger's table stays with the worker, for the tasks that follow.
-_HELD: dict[bytes, DocumentPool] = {}
-
-
-def _pool_of(tagger: ByteTagger) -> DocumentPool:
-    key = tagger.weights["out"].tobytes()
-    if key not in _HELD:
-        _HELD.clear()
-        _HELD[key] = DocumentPool(tagger)
-    return _HELD[key]
-
-
 def train_tagger(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text",
                  documents: int = 500, words: int = 20_000) -> ByteTagger:
     """Train on a bounded sample of labelled rows.
@@ -245,16 +234,16 @@ def language_of(text: Column, tagger: ByteTagger) -> Column:
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pool = _pool_of(tagger)
+        pool = held(tagger.weights["out"].tobytes(), lambda: DocumentPool(tagger))
         for column in texts:
-            held, size, parts = [], 0, [np.zeros((0, len(tagger.languages)))]
+            read, size, parts = [], 0, [np.zeros((0, len(tagger.languages)))]
             for value in column:
-                held.append(value.as_py() or b"")
-                size += len(held[-1])
+                read.append(value.as_py() or b"")
+                size += len(read[-1])
                 if size >= _READ_BYTES:
-                    parts.append(pool.pool(held))
-                    held, size = [], 0
-            chances = np.concatenate([*parts, pool.pool(held)] if held else parts)
+                    parts.append(pool.pool(read))
+                    read, size = [], 0
+            chances = np.concatenate([*parts, pool.pool(read)] if read else parts)
             best = chances.argmax(axis=1)
             yield pa.StructArray.from_arrays(
                 [pa.array([tagger.languages[i] for i in best], pa.string()),

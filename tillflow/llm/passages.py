@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.corpus_counts import corpus_counts, into_blocks, look_up
 from tillflow.llm.spread import join_spread
-from tillflow.llm.words import binary_parts, mix, text_words
+from tillflow.llm.words import binary_parts, mix, text_slices, text_words
 from tillflow.session import new_work_dir, ship_package
 
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
@@ -51,6 +51,14 @@ def paragraphs(texts: pa.Array, least_words: int) -> dict[str, np.ndarray]:
     """All paragraphs of the texts, in order: ``text`` (its position), ``begin`` and ``end`` in
     bytes of the text, and ``digest``.  A paragraph does not go beyond its text; what follows the
     last full paragraph of a text belongs to that one."""
+    parts = [_paragraphs(texts[:0], least_words)]
+    for first, some in text_slices(texts):
+        parts.append(_paragraphs(some, least_words))
+        parts[-1]["text"] += first
+    return {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
+
+
+def _paragraphs(texts: pa.Array, least_words: int) -> dict[str, np.ndarray]:
     offsets, data = binary_parts(texts)
     hashes, begins, ends, bounds = text_words(texts)
     text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -98,9 +106,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, id_col: str = "doc
     texts = into_blocks(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                         .filter("id is not null and text is not null"), "id", blocks)
 
-    def grams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        digests = paragraphs(rows["text"], least_words)["digest"]
-        return digests, np.ones((1, len(digests)), np.uint64)
+    def grams(rows: pa.Table) -> tuple[np.ndarray, None]:
+        return paragraphs(rows["text"], least_words)["digest"], None
 
     def repeats(key: tuple[pa.Scalar], rows: pa.Table, answers: pa.Table) -> pa.Table:
         return _stretches(key[0].as_py(), rows.select(["id", "text"]), answers, least_words)

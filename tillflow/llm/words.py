@@ -96,6 +96,18 @@ def binary_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)
 
 
+def text_slices(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
+    """Whole texts of about ``size`` bytes at a time, with the number of the first.  What is
+    computed for every word then needs little memory at once, however large the column is."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    offsets, first = binary_parts(column)[0], 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        yield first, column.slice(first, last - first)
+        first = last
+
+
 def text_words(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All words of a column of texts, in order: hashes, where each begins and ends in the
     column's bytes, and the offsets at which each text's words begin (one more than texts).
