@@ -228,7 +228,7 @@ def distinct_customers_per_day_approx_from_tables(spark: SparkSession, tables_di
 DEFAULT_MODEL = "segments_a"
 
 
-def _model(spark: SparkSession, tables_dir: str, model_name: str):
+def load_named_model(spark: SparkSession, tables_dir: str, model_name: str):
     from tillflow.operators.scoring import load_model
     return load_model(read_table(spark, tables_dir, "segment_model"), model_name)
 
@@ -263,7 +263,7 @@ def score_events_from_tables(spark: SparkSession, tables_dir: str,
     """Prediction records for every live message; predictionTs is ``clock_ms``."""
     from tillflow.plans.serving import score_events
     return score_events(read_table(spark, tables_dir, "live_events"), _latest(spark, tables_dir),
-                        _model(spark, tables_dir, model_name), F.lit(clock_ms))
+                        load_named_model(spark, tables_dir, model_name), F.lit(clock_ms))
 
 
 def score_events_replay_from_tables(spark: SparkSession, tables_dir: str,
@@ -272,14 +272,14 @@ def score_events_replay_from_tables(spark: SparkSession, tables_dir: str,
     from tillflow.plans.serving import score_events_replay
     return score_events_replay(read_table(spark, tables_dir, "live_events"),
                                training_flow(spark, tables_dir).changelog_with_source,
-                               _model(spark, tables_dir, model_name))
+                               load_named_model(spark, tables_dir, model_name))
 
 
 def segment_score_from_tables(spark: SparkSession, tables_dir: str,
                               model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Segment and distance of every customer in the online feature table."""
     from tillflow.operators.scoring import score
-    scored = score(_latest(spark, tables_dir), _model(spark, tables_dir, model_name))
+    scored = score(_latest(spark, tables_dir), load_named_model(spark, tables_dir, model_name))
     return scored.select("CustomerID", "segment", "distance")
 
 
@@ -384,7 +384,7 @@ def segment_lloyd_refine_from_tables(spark: SparkSession, tables_dir: str,
     from tillflow.operators.features import MODEL_INPUTS
     from tillflow.operators.scoring import members, refine
     pts = _points(spark, tables_dir)
-    model = refine(pts, _model(spark, tables_dir, model_name), rounds)
+    model = refine(pts, load_named_model(spark, tables_dir, model_name), rounds)
     return members(pts, model, MODEL_INPUTS)
 
 
@@ -399,7 +399,7 @@ def segment_model_fit_from_tables(spark: SparkSession, tables_dir: str,
     from tillflow.operators.scoring import fit, members, model_rows
     from tillflow.session import new_work_dir
     pts = _points(spark, tables_dir)
-    model = fit(pts, _model(spark, tables_dir, start_model), new_name)
+    model = fit(pts, load_named_model(spark, tables_dir, start_model), new_name)
     target = output_path or new_work_dir(spark, "segment_models")
     model_rows(model, spark).write.mode("append").parquet(target)
     return members(pts, model, MODEL_INPUTS)
