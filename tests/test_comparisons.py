@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -10,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sql_check import assert_same
+from tillflow.operators.category import category_dimension
 from tillflow.operators.distribution import largest_gap, smallest_covering
 from tillflow.operators.features import FEATURE_SCHEMA, latest_per_customer
 from tillflow.operators.nearest import nearest_texts
+from tillflow.operators.scoring import load_model
 from tillflow.operators.search import text_similarity
-from tillflow.plans.comparisons import (COMPARED_FEATURES, category_suggestions_from_tables,
+from tillflow.plans.comparisons import (COMPARED_FEATURES, category_suggestions_from_tables, live_flow_repair_impact_from_tables,
                                         prediction_topic_health_daily_from_tables, train_serve_skew, train_serve_skew_from_tables)
 from tillflow.plans.live import live_features
 from tillflow.plans.retail_queries import (customer_features_latest_from_tables, late_event_filter_from_tables,
@@ -93,3 +96,28 @@ def test_topic_health(spark, sf_small):
             len(group), len(group) - len(good), (took < 0).sum(), group["dropped"].sum())
         assert row["avg_latency"] == pytest.approx(took.mean())
         assert row["p95_latency"] == took[int(np.ceil(len(took) * 95 / 100)) - 1]
+
+
+def test_live_repairs(spark, sf_small):
+    """Repaired features against a line-by-line computation."""
+    names = ("live_events", "desc_categories", "segment_model")
+    events, cats, models = (read_table(spark, sf_small, name) for name in names)
+    known = {r["key"]: r["category"] for r in category_dimension(cats).collect() if r["category"] is not None}
+    rows = events.dropDuplicates(["topic_partition", "topic_offset"]).toPandas()
+    rows = rows[~rows["Description"].isin(["", "null"]) & ~rows["CustomerID"].isin(["", "null"])]
+    ledgers, amounts = {}, defaultdict(list)
+    for r in rows.sort_values(["msg_ts", "topic_partition", "topic_offset"]).itertuples():
+        ledger = ledgers.setdefault((r.CustomerID, r.InvoiceNo, r.Description), [0, 0, r.UnitPrice])
+        ledger[0] += max(r.Quantity, 0)
+        ledger[1] += max(-r.Quantity, 0)
+        if ledger[0] > ledger[1]:
+            amounts[r.CustomerID].append((ledger[2] * ledger[0], known.get(r.Description.strip(), 0)))
+    centers = dict(load_model(models, "segments_a").centers)
+    found = live_flow_repair_impact_from_tables(spark, sf_small).toPandas()
+    assert len(found) == live_features(events, cats).select("CustomerID").distinct().count()
+    for r in found.itertuples():
+        own = amounts[r.CustomerID]
+        money = [a for a, _ in own]
+        inputs = [np.mean(money)] + [np.mean([a for a, c in own if c == k] or [0]) for k in range(5)]
+        segment = min(centers, key=lambda s: (sum((x - y) ** 2 for x, y in zip(inputs, centers[s])), s))
+        assert (r.Count_repaired, r.Sum_repaired, r.segment_repaired) == (len(own), sum(money), segment)

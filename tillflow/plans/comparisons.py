@@ -12,8 +12,9 @@ from tillflow.operators.clean import MESSAGE_KEY
 from tillflow.operators.distribution import largest_gap, smallest_covering
 from tillflow.operators.features import SERVED_FEATURES, latest_per_customer
 from tillflow.operators.nearest import nearest_texts
+from tillflow.operators.scoring import SegmentModel, load_model, score
 from tillflow.operators.search import normalise
-from tillflow.plans.live import LiveFlow
+from tillflow.plans.live import LiveFlow, LiveRepairs
 from tillflow.plans.retail_queries import training_flow, unknown_descriptions_from_tables
 from tillflow.tables import read_table
 
@@ -68,6 +69,22 @@ def prediction_topic_health(scored: DataFrame) -> DataFrame:
     return counted.join(smallest_covering(messages, keys, "p95_latency", 95), keys, "left")
 
 
+def live_repair_impact(events: DataFrame, categories: DataFrame, model: SegmentModel) -> DataFrame:
+    """What each customer's live features and segment become once the live ledger accumulates and
+    the category lookup trims.  Repaired columns are null for customers without a repaired row."""
+    def side(repairs: LiveRepairs, mark: str) -> DataFrame:
+        rows = score(latest_per_customer(LiveFlow(events, categories, repairs=repairs).changelog), model)
+        return rows.select("CustomerID", *[F.col(c).alias(c + mark) for c in ("Count", "Sum", "Mean", "segment")])
+    both = side(LiveRepairs(), "").join(side(LiveRepairs(accumulate=True, trim=True), "_repaired"), "CustomerID", "left")
+    return both.select("CustomerID", *[c + mark for c in ("Count", "Sum", "Mean", "segment") for mark in ("", "_repaired")])
+
+
+def live_flow_repair_impact_from_tables(spark: SparkSession, tables_dir: str, model_name: str = "segments_a") -> DataFrame:
+    """The effect of the live flow's repairs on all its customers."""
+    return live_repair_impact(read_table(spark, tables_dir, "live_events"), read_table(spark, tables_dir, "desc_categories"),
+                              load_model(read_table(spark, tables_dir, "segment_model"), model_name))
+
+
 def category_suggestions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A category for every description that the dimension cannot resolve."""
     return category_suggestions(unknown_descriptions_from_tables(spark, tables_dir).select("description", "lines"),
