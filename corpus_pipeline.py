@@ -22,32 +22,37 @@ from tillflow.tables import read_table
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, which orders documents by id, null last, and tells those with one id
-    apart by their texts."""
+    """``(doc, text, source, row_key)``: each document whole, so that its columns clash with no
+    others, and a key that orders documents by id, null last, and tells those with one id apart
+    by their texts."""
     number = lambda value: value.cast("decimal(19,0)")
     rank = F.coalesce(number(F.col("doc_id")), number(F.lit("9223372036854775808")))
     digest = number(F.shiftrightunsigned(F.xxhash64("text"), 4))
-    return docs.withColumn("row_key", (rank * number(F.lit(1 << 60)) + digest).cast("decimal(38,0)"))
+    return docs.select(F.struct(*docs.columns).alias("doc"), "text", "source",
+                       (rank * number(F.lit(1 << 60)) + digest).cast("decimal(38,0)").alias("row_key"))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of no language: those without text or without a letter.
+    """Drop documents of no language, those without text or without a letter, and fill in the
+    predicted language where ``lang`` is null.
 
     Where no document has a label there is no language to tell, and only the letters count."""
     ship_package(spark)
     tagger = train_tagger(docs)
     if not tagger.languages:
         return docs.filter(has_letter(F.col("text")))
-    return docs.filter(language_of(F.col("text"), tagger)["lang"] != UNDETERMINED)
+    found = docs.select(F.struct(*docs.columns).alias("doc"), language_of(F.col("text"), tagger)["lang"].alias("found"))
+    labelled = [F.coalesce("doc.lang", "found").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns]
+    return found.filter(F.col("found") != UNDETERMINED).select(*labelled)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text, also where whole rows are repeated."""
     kept = exact_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
-    digest = F.sha2(one_space(F.col("text")), 256)
-    single = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (digest == kept["text_sha256"]))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.sha2(one_space(F.col("text")), 256).alias("digest"))
+    single = whole.join(kept, F.col("doc.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("text_sha256")))
     turn = F.row_number().over(W.partitionBy("kept_id", "text_sha256").orderBy("text_sha256"))
-    return single.withColumn("turn", turn).filter("turn = 1").select(*docs.columns)
+    return single.withColumn("turn", turn).filter("turn = 1").select("doc.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     keyed = with_row_key(docs)
     groups = similar_documents(keyed, Similarity(words=5, percent=80), id_col="row_key")
     kept = groups.filter("row_key = component_id").select("row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    return keyed.join(kept, "row_key", "left_semi").select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     keyed = with_row_key(docs)
     copies = mix_sources(keyed, id_col="row_key").groupBy("row_key").agg(F.max("copies").alias("copies"))
     taken = keyed.join(copies, "row_key").filter("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
