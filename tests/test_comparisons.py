@@ -19,6 +19,7 @@ from tillflow.operators.scoring import load_model
 from tillflow.operators.search import text_similarity
 from tillflow.plans.comparisons import (COMPARED_FEATURES, category_suggestions_from_tables, live_flow_repair_impact_from_tables,
                                         prediction_topic_health_daily_from_tables, train_serve_skew, train_serve_skew_from_tables)
+from tillflow.plans import retail_queries as Q
 from tillflow.plans.live import live_features
 from tillflow.plans.retail_queries import (customer_features_latest_from_tables, late_event_filter_from_tables,
                                            unknown_descriptions_from_tables)
@@ -121,3 +122,18 @@ def test_live_repairs(spark, sf_small):
         inputs = [np.mean(money)] + [np.mean([a for a, c in own if c == k] or [0]) for k in range(5)]
         segment = min(centers, key=lambda s: (sum((x - y) ** 2 for x, y in zip(inputs, centers[s])), s))
         assert (r.Count_repaired, r.Sum_repaired, r.segment_repaired) == (len(own), sum(money), segment)
+
+
+def test_models_that_disagree(spark, sf_small):
+    """Disagreements per minute from each model's own replay."""
+    keys = ["topic_partition", "topic_offset"]
+    models = [r[0] for r in read_table(spark, sf_small, "segment_model").select("model_name").distinct().collect()]
+    one, two = (Q.score_events_replay_from_tables(spark, sf_small, m).select(*keys, "currentTs", F.col("prediction").alias(f"p{i}")).toPandas()
+                for i, m in enumerate(models))
+    both = one.merge(two.drop(columns="currentTs"), on=keys)
+    both["window_start"] = pd.to_datetime(both["currentTs"] // 60_000 * 60_000, unit="ms")
+    both["differ"] = both["p0"] != both["p1"]
+    want = both.groupby("window_start")["differ"].agg(["size", "sum", "mean"]).reset_index()
+    found = Q.score_events_by_model_replay_from_tables(spark, sf_small).toPandas()
+    assert_same(found, want.set_axis(found.columns, axis=1))
+    assert 0 < found["disagreements"].sum() < found["events"].sum()

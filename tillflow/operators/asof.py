@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.features import SERVED_FEATURES
-from tillflow.operators.scan import CHUNK, Running, assign_chunks, cluster_keys, running
+from tillflow.operators.scan import Running, assign_chunks, cluster_keys, no_chunks, running
 
 _ZERO = {"Count": "long", "Sum": "double", "Min": "double", "Max": "double", "Mean": "double",
          "categ_0": "double", "categ_1": "double", "categ_2": "double", "categ_3": "double",
@@ -34,7 +34,7 @@ def online_feature_join(events: DataFrame, table: DataFrame) -> DataFrame:
 
 def feature_asof_join(events: DataFrame, event_ms: str, changelog: DataFrame,
                       inclusive: bool = True, rows_per_chunk: int = 2_000_000,
-                      max_hot_keys: int = 10_000) -> DataFrame:
+                      max_hot_keys: int = 10_000, arrivals: DataFrame | None = None) -> DataFrame:
     """Point-in-time join: each event gets the newest changelog row of its customer
     whose ``available_at`` is at or before (``inclusive``) or strictly before the
     event time ``event_ms`` (epoch ms); among rows available at the same time the
@@ -42,7 +42,9 @@ def feature_asof_join(events: DataFrame, event_ms: str, changelog: DataFrame,
 
     Built as one ordered pass over the union of feature rows and events per
     customer: the last feature row seen before an event is the one it gets.  Hot
-    customers are cut into time chunks by the running-scan operator.
+    customers are cut into time chunks by the running-scan operator, before anything is
+    shuffled.  ``arrivals`` (CustomerID, available_at) has a row for each line that may have
+    given a feature row; counting these spares a second run of the changelog.
     """
     feat_kind, event_kind = (0, 1) if inclusive else (1, 0)
     ev = events.select("*", F.lit(event_kind).alias("_kind"),
@@ -56,13 +58,18 @@ def feature_asof_join(events: DataFrame, event_ms: str, changelog: DataFrame,
     for c in ev.columns:
         if c not in fr.columns:
             fr = fr.withColumn(c, F.lit(None).cast(ev.schema[c].dataType))
-    # Feature changelogs come partitioned by customer; shuffling only the events the
-    # same way lets the union keep that partitioning for the window below.
-    both = ev.repartition("CustomerID").unionByName(fr.select(*ev.columns))
-    chunked, chunking = assign_chunks(both, ["CustomerID"], F.col("_t"),
-                                      rows_per_chunk=rows_per_chunk, max_hot_keys=max_hot_keys)
-    clustered = (chunked.repartition(*cluster_keys(["CustomerID"], chunking))
-                 if chunking.active else chunked)
+    fr = fr.select(*ev.columns)
+    counted = arrivals if arrivals is not None else changelog
+    placed = ev.select("CustomerID", F.col("_t").alias("_pos")).union(
+        counted.select("CustomerID", F.unix_micros("available_at")))
+    clustered, chunking = assign_chunks(ev.unionByName(fr), ["CustomerID"], F.col("_t"), rows_per_chunk=rows_per_chunk,
+                                        max_hot_keys=max_hot_keys, placed=placed)
+    if chunking.active:
+        clustered = clustered.repartition(*cluster_keys(["CustomerID"], chunking))
+    else:
+        # Feature changelogs come partitioned by customer; shuffling only the events the
+        # same way lets the union keep that partitioning for the window below.
+        clustered, chunking = no_chunks(ev.repartition("CustomerID").unionByName(fr), ["CustomerID"])
     order = [F.col("_t"), F.col("_kind"), F.col("_cnt")]
     scanned = running(clustered, ["CustomerID"], order,
                       [Running("_match", "last", F.col("_row"))], chunking)

@@ -50,7 +50,8 @@ class Chunking:
 
 def assign_chunks(df: DataFrame, keys: list[str], position: Column,
                   rows_per_chunk: int = 2_000_000, max_hot_keys: int = 10_000,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, Chunking]:
+                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                  placed: DataFrame | None = None) -> tuple[DataFrame, Chunking]:
     """Add ``_chunk`` and ``_hot`` columns cutting hot keys by ``position``.
 
     ``position`` is a long that never decreases along the running order within a
@@ -59,9 +60,11 @@ def assign_chunks(df: DataFrame, keys: list[str], position: Column,
     ``max_hot_keys`` keys with more than ``rows_per_chunk`` rows are cut; any
     other key then has at most total_rows / max_hot_keys rows.  Only the hot keys and
     their cuts, one for each ``rows_per_chunk`` rows, are collected to the driver.  Rows
-    of equal position stay together.
+    of equal position stay together.  ``placed`` (the keys and ``_pos``) may stand in for ``df``
+    when rows are counted, where ``df`` is costly and a frame of about the same rows is not.
     """
-    placed = df.select(*[F.col(k) for k in keys], position.alias("_pos"))
+    if placed is None:
+        placed = df.select(*[F.col(k) for k in keys], position.alias("_pos"))
     counts = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > rows_per_chunk)
     hot_rows = counts.dropna(subset=keys).orderBy(F.col("_n").desc()).limit(max_hot_keys).collect()
     if not hot_rows:

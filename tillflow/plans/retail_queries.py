@@ -25,6 +25,11 @@ def training_flow(spark: SparkSession, tables_dir: str,
                         read_table(spark, tables_dir, "desc_categories"), options)
 
 
+def line_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each customer's raw lines arrived: at least one row for each feature row."""
+    return read_table(spark, tables_dir, "invoice_lines").select("CustomerID", F.col("ingest_ts").alias("available_at"))
+
+
 def raw_topic_dedup_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per raw topic message; redelivered copies removed."""
     return clean.distinct_messages(read_table(spark, tables_dir, "invoice_lines"))
@@ -133,9 +138,8 @@ def customer_features_asof_from_tables(
         spark: SparkSession, tables_dir: str,
         cutoff: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Each customer's features as they stood at ``cutoff`` (availability time)."""
-    rows = training_flow(spark, tables_dir).changelog_with_source
-    avail = rows.filter(F.col("available_at") <= F.lit(cutoff))
-    return features.latest_per_customer(avail.select(*features.FEATURE_COLUMNS))
+    arrived = read_table(spark, tables_dir, "invoice_lines").filter(F.col("ingest_ts") <= F.lit(cutoff))
+    return TrainingFlow(arrived, read_table(spark, tables_dir, "desc_categories")).latest
 
 
 def ledger_final_state_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +258,8 @@ def feature_asof_join_from_tables(spark: SparkSession, tables_dir: str,
     events = read_table(spark, tables_dir, "live_events").select(
         "topic_partition", "topic_offset", "CustomerID", "currentTs")
     out = feature_asof_join(events, "currentTs",
-                            training_flow(spark, tables_dir).changelog_with_source, inclusive)
+                            training_flow(spark, tables_dir).changelog_with_source, inclusive,
+                            arrivals=line_arrivals(spark, tables_dir))
     return clean.distinct_messages(out, ["CustomerID"]).drop("currentTs")
 
 
@@ -272,7 +277,17 @@ def score_events_replay_from_tables(spark: SparkSession, tables_dir: str,
     from tillflow.plans.serving import score_events_replay
     return score_events_replay(read_table(spark, tables_dir, "live_events"),
                                training_flow(spark, tables_dir).changelog_with_source,
-                               load_named_model(spark, tables_dir, model_name))
+                               load_named_model(spark, tables_dir, model_name),
+                               arrivals=line_arrivals(spark, tables_dir))
+
+
+def score_events_by_model_replay_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the served models disagree, per minute of production time."""
+    from tillflow.plans.serving import model_disagreements
+    names = read_table(spark, tables_dir, "segment_model").select("model_name").distinct().orderBy("model_name").collect()
+    return model_disagreements(read_table(spark, tables_dir, "live_events"), training_flow(spark, tables_dir).changelog_with_source,
+                               [load_named_model(spark, tables_dir, r["model_name"]) for r in names],
+                               line_arrivals(spark, tables_dir))
 
 
 def segment_score_from_tables(spark: SparkSession, tables_dir: str,
@@ -505,7 +520,8 @@ def feature_freshness_per_minute_from_tables(spark: SparkSession, tables_dir: st
     events = read_table(spark, tables_dir, "live_events").select(
         "topic_partition", "topic_offset", "CustomerID", "currentTs")
     joined = feature_asof_join(events, "currentTs",
-                               training_flow(spark, tables_dir).changelog_with_source)
+                               training_flow(spark, tables_dir).changelog_with_source,
+                               arrivals=line_arrivals(spark, tables_dir))
     rows = clean.distinct_messages(joined, ["CustomerID"])
     has = F.col("available_at").isNotNull()
     stale = has & (F.unix_millis("available_at") < F.col("currentTs") - F.lit(stale_after_ms))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.times import floor_millis
 from tillflow.operators import asof, clean, scoring
 from tillflow.operators.features import SERVED_FEATURES
 
@@ -36,12 +37,26 @@ def score_events(events: DataFrame, feature_table: DataFrame, model: scoring.Seg
 
 
 def score_events_replay(events: DataFrame, changelog_with_source: DataFrame,
-                        model: scoring.SegmentModel, inclusive: bool = True) -> DataFrame:
+                        model: scoring.SegmentModel, inclusive: bool = True,
+                        arrivals: DataFrame | None = None) -> DataFrame:
     """Point-in-time scoring: each message gets the newest feature row available at
     its production time (currentTs), then a prediction."""
     joined = asof.feature_asof_join(events.select(*EVENT_FIELDS), "currentTs",
-                                    changelog_with_source, inclusive)
+                                    changelog_with_source, inclusive, arrivals=arrivals)
     # Copies share their customer and time, so they get the same features; drop
     # them within the join's customer partitioning.
     msgs = clean.distinct_messages(joined, ["CustomerID"])
     return prediction_record(scoring.score(msgs, model), None)
+
+
+def model_disagreements(events: DataFrame, changelog_with_source: DataFrame, models: list[scoring.SegmentModel],
+                        arrivals: DataFrame | None = None) -> DataFrame:
+    """Per minute of production time, how many messages the models put in different segments,
+    each scored with the features available at its time."""
+    joined = asof.feature_asof_join(events.select(*clean.MESSAGE_KEY, "CustomerID", "currentTs"), "currentTs",
+                                    changelog_with_source, arrivals=arrivals)
+    segments = F.array_distinct(F.array(*[scoring.nearest_center(m, scoring.vector())["segment"] for m in models]))
+    scored = clean.distinct_messages(joined, ["CustomerID"]).select(
+        F.timestamp_millis(floor_millis(F.col("currentTs"), 60_000)).alias("window_start"), (F.size(segments) > 1).alias("differ"))
+    return scored.groupBy("window_start").agg(F.count(F.lit(1)).alias("events"), F.count_if("differ").alias("disagreements")) \
+        .withColumn("disagreement_share", F.col("disagreements") / F.col("events"))
