@@ -9,10 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from sql_check import assert_same
+from tillflow.operators.features import SERVED_FEATURES, latest_per_customer
+from tillflow.operators.scoring import load_model, score
+from tillflow.plans.live import LiveFlow
+from tillflow.plans.training import FlowOptions
 from tillflow.session import new_work_dir
 from tillflow.streaming import commit, jobs
 from tillflow.streaming.commit import read_batches
 from tillflow.streaming.offsets import new_messages, seen_offsets
+from tillflow.tables import read_table
 
 SCORED = jobs.SCORED_EVENT_SCHEMA
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -51,7 +56,7 @@ def test_latency_stream_applies_grace_per_message(spark):
 @pytest.mark.parametrize("rows_per_chunk", [2_000_000, 4])
 def test_training_stream_equals_batch(spark, rows_per_chunk):
     """Also when one customer's lines of a micro-batch are split over tasks."""
-    from tillflow.plans.training import FlowOptions, TrainingFlow
+    from tillflow.plans.training import TrainingFlow
     raw = jobs.RAW_LINE_SCHEMA
     rows = []
     for i in range(30):
@@ -95,3 +100,25 @@ def test_table_of_changes_keeps_the_newest_row_of_each_key(spark, monkeypatch):
         assert earlier is None if number == 0 else {r["k"]: r["v"] for r in earlier.collect()} == want
         want |= dict(rows)
         assert {r["k"]: r["v"] for r in commit.read_changes(spark, table, ["k"]).collect()} == want
+
+
+@pytest.mark.parametrize("rows_per_chunk", [2_000_000, 5])
+def test_live_serving_scores_each_message_after_its_own_update(spark, sf_small, rows_per_chunk):
+    cats = read_table(spark, sf_small, "desc_categories")
+    model = load_model(read_table(spark, sf_small, "segment_model"), "segments_a")
+    rows = [(i % 2, i // 2, BASE + dt.timedelta(seconds=i), 1, 1_700_000_000 + i, [3, -1, 0, 2][i % 4], 5 + i,
+             "null" if i % 5 == 0 else "MUG", f"c{i % 7 // 4}", "UK", i) for i in range(36)]
+    sink = new_work_dir(spark, "serving_sink")
+    _run_rounds(spark, [rows[:11], [*rows[11:25], rows[4], rows[12]], rows[25:]], jobs.LIVE_EVENT_SCHEMA,
+                lambda src, ck: jobs.start_live_serving(spark, src, cats, model, sink, ck, FlowOptions(rows_per_chunk=rows_per_chunk)))
+    found = read_batches(spark, f"{sink}/predictions").drop("batch_id").toPandas()
+    events = spark.createDataFrame(rows, jobs.LIVE_EVENT_SCHEMA)
+    features = LiveFlow(events, cats).changelog_with_source.drop("CustomerID", "InvoiceDate")
+    order = events.join(features, ["topic_partition", "topic_offset"], "left").toPandas().sort_values("msg_ts")
+    served = order.groupby("CustomerID")[SERVED_FEATURES].ffill().fillna(0)
+    keys = order[["topic_partition", "topic_offset", "CustomerID"]]
+    assert_same(found.drop(columns="prediction"), keys.join(served))
+    again = score(spark.createDataFrame(found.drop(columns="prediction")), model).toPandas()
+    assert (again["segment"] == found["prediction"]).all()
+    newest = latest_per_customer(LiveFlow(events, cats).changelog)
+    assert_same(jobs.read_feature_table(spark, f"{sink}/features").toPandas(), newest.toPandas())

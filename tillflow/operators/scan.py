@@ -217,9 +217,11 @@ def _continued(out: DataFrame, partition: list[str], aggs: list[Running], before
     names = {a.name for a in aggs}
     types = {f.name: f.dataType for f in out.schema.fields}
     joined = _earlier(out, partition, before, chunking)
-    return joined.select(*[c for c in out.columns if c not in names],
-                         *[_both(a.kind, F.col(f"_b_{a.name}"), F.col(a.name), F.coalesce("_b_any", F.lit(False)))
-                           .cast(types[a.name]).alias(a.name) for a in aggs])
+
+    def whole(a: Running) -> Column:
+        value = _both(a.kind, F.col(f"_b_{a.name}"), F.col(a.name), F.coalesce("_b_any", F.lit(False)))
+        return value.cast(types[a.name]) if a.kind == "sum" else value  # a sum of decimals grows wider
+    return joined.select(*[c for c in out.columns if c not in names], *[whole(a).alias(a.name) for a in aggs])
 
 
 def totals(df: DataFrame, partition: list[str], order: list[Column], aggs: list[Running],
