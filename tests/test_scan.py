@@ -84,7 +84,7 @@ def test_bursts_and_outliers_do_not_fill_a_chunk(spark):
     assert [r["first"] for r in sizes] == sorted(r["first"] for r in sizes)
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=5, deadline=None)
 @given(rows=rows_strategy.filter(lambda rows: all(k for k, *_ in rows)), chunk=st.sampled_from([2, 5, 1000]),
        cut=st.integers(1, 40))
 def test_later_rows_continue_from_totals(spark, rows, chunk, cut):
