@@ -28,6 +28,7 @@ from tillflow.llm.pieces import decode_ids, encode_texts
 from tillflow.llm.top_scores import top_scores
 from tillflow.llm.url_rules import UrlRule, judge_urls
 from tillflow.llm.warc import archive_round_trip
+from tillflow.llm.words import word_hashes
 from tillflow.session import new_work_dir
 
 SCHEMA = ("doc_id long, text string, source string, lang string, id int, row int, block int, key string, "
@@ -64,6 +65,16 @@ def lowest(ids: list[int | None]) -> int | None:
     return min((i for i in ids if i is not None), default=None)
 
 
+def test_regular_long_words_have_hashes_of_their_own():
+    # Made up for the test: Thue-Morse words, whose polynomials agree modulo 2**64.
+    word, other = "a", "b"
+    for _ in range(11):
+        word, other = word + other, other + word
+    hashes, bounds = word_hashes(pa.array([word, other, word.upper(), f"{other} c"]))
+    assert hashes[0] == hashes[2] != hashes[1] == hashes[3]
+    assert bounds.tolist() == [0, 1, 2, 3, 5]
+
+
 def test_golomb_code_round_trip():
     rng = np.random.default_rng(0)
     for values in (np.array([7], np.uint64), np.unique(rng.integers(0, 2**64, 5000, np.uint64)),
