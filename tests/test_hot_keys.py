@@ -5,6 +5,7 @@ from __future__ import annotations
 from sql_check import assert_same
 from tillflow.operators import latency
 from tillflow.operators.asof import feature_asof_join
+from tillflow.operators.clean import MESSAGE_KEY
 from tillflow.plans.live import LiveFlow
 from tillflow.plans.training import FlowOptions, TrainingFlow
 from tillflow.tables import read_table
@@ -39,6 +40,8 @@ def test_point_in_time_join(spark, sf_small):
     plain = feature_asof_join(events, "currentTs", changelog).toPandas()
     hot = feature_asof_join(events, "currentTs", changelog, rows_per_chunk=40).toPandas()
     assert_same(hot, plain)
+    once = feature_asof_join(events.union(events), "currentTs", changelog, rows_per_chunk=40, message_key=MESSAGE_KEY)
+    assert_same(once.toPandas(), plain)
 
 
 def test_event_time_and_grace_rule(spark, odd_tables):

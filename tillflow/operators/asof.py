@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.features import SERVED_FEATURES
-from tillflow.operators.scan import Running, assign_chunks, cluster_keys, no_chunks, running
+from tillflow.operators.scan import CHUNK, Running, assign_chunks, cluster_keys, no_chunks, running
 
 _ZERO = {"Count": "long", "Sum": "double", "Min": "double", "Max": "double", "Mean": "double",
          "categ_0": "double", "categ_1": "double", "categ_2": "double", "categ_3": "double",
@@ -34,7 +34,8 @@ def online_feature_join(events: DataFrame, table: DataFrame) -> DataFrame:
 
 def feature_asof_join(events: DataFrame, event_ms: str, changelog: DataFrame,
                       inclusive: bool = True, rows_per_chunk: int = 2_000_000,
-                      max_hot_keys: int = 10_000, arrivals: DataFrame | None = None) -> DataFrame:
+                      max_hot_keys: int = 10_000, arrivals: DataFrame | None = None,
+                      message_key: list[str] | None = None) -> DataFrame:
     """Point-in-time join: each event gets the newest changelog row of its customer
     whose ``available_at`` is at or before (``inclusive``) or strictly before the
     event time ``event_ms`` (epoch ms); among rows available at the same time the
@@ -45,6 +46,8 @@ def feature_asof_join(events: DataFrame, event_ms: str, changelog: DataFrame,
     customers are cut into time chunks by the running-scan operator, before anything is
     shuffled.  ``arrivals`` (CustomerID, available_at) has a row for each line that may have
     given a feature row; counting these spares a second run of the changelog.
+    ``message_key`` names the columns by which copies of an event are known: one of each is
+    returned, and found where the join has put them, so the joined rows are not shuffled again.
     """
     feat_kind, event_kind = (0, 1) if inclusive else (1, 0)
     ev = events.select("*", F.lit(event_kind).alias("_kind"),
@@ -74,5 +77,8 @@ def feature_asof_join(events: DataFrame, event_ms: str, changelog: DataFrame,
     scanned = running(clustered, ["CustomerID"], order,
                       [Running("_match", "last", F.col("_row"))], chunking)
     out = scanned.filter(F.col("_kind") == event_kind)
-    return out.select(*events.columns, F.col("_match.available_at").alias("available_at"),
-                      *[zero_filled(c, f"_match.{c}") for c in SERVED_FEATURES])
+    joined = out.select(*events.columns, CHUNK, F.col("_match.available_at").alias("available_at"),
+                        *[zero_filled(c, f"_match.{c}") for c in SERVED_FEATURES])
+    if message_key:
+        joined = joined.dropDuplicates([*cluster_keys(["CustomerID"], chunking), *message_key])
+    return joined.drop(CHUNK)

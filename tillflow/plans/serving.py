@@ -41,11 +41,8 @@ def score_events_replay(events: DataFrame, changelog_with_source: DataFrame,
                         arrivals: DataFrame | None = None) -> DataFrame:
     """Point-in-time scoring: each message gets the newest feature row available at
     its production time (currentTs), then a prediction."""
-    joined = asof.feature_asof_join(events.select(*EVENT_FIELDS), "currentTs",
-                                    changelog_with_source, inclusive, arrivals=arrivals)
-    # Copies share their customer and time, so they get the same features; drop
-    # them within the join's customer partitioning.
-    msgs = clean.distinct_messages(joined, ["CustomerID"])
+    msgs = asof.feature_asof_join(events.select(*EVENT_FIELDS), "currentTs", changelog_with_source,
+                                  inclusive, arrivals=arrivals, message_key=clean.MESSAGE_KEY)
     return prediction_record(scoring.score(msgs, model), None)
 
 
@@ -54,9 +51,9 @@ def model_disagreements(events: DataFrame, changelog_with_source: DataFrame, mod
     """Per minute of production time, how many messages the models put in different segments,
     each scored with the features available at its time."""
     joined = asof.feature_asof_join(events.select(*clean.MESSAGE_KEY, "CustomerID", "currentTs"), "currentTs",
-                                    changelog_with_source, arrivals=arrivals)
+                                    changelog_with_source, arrivals=arrivals, message_key=clean.MESSAGE_KEY)
     segments = F.array_distinct(F.array(*[scoring.nearest_center(m, scoring.vector())["segment"] for m in models]))
-    scored = clean.distinct_messages(joined, ["CustomerID"]).select(
+    scored = joined.select(
         F.timestamp_millis(floor_millis(F.col("currentTs"), 60_000)).alias("window_start"), (F.size(segments) > 1).alias("differ"))
     return scored.groupBy("window_start").agg(F.count(F.lit(1)).alias("events"), F.count_if("differ").alias("disagreements")) \
         .withColumn("disagreement_share", F.col("disagreements") / F.col("events"))
