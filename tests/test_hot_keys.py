@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from sql_check import assert_same
 from tillflow.operators import latency
 from tillflow.operators.asof import feature_asof_join
@@ -44,6 +46,19 @@ def test_point_in_time_join(spark, sf_small):
     assert_same(once.toPandas(), plain)
 
 
+def test_messages_of_one_topic_partition_are_sorted_by_several_tasks(spark):
+    messages = spark.range(600_000).select(
+        F.lit(0).alias("topic_partition"), F.col("id").alias("topic_offset"),
+        F.timestamp_millis("id").alias("msg_ts"), F.col("id").alias("currentTs"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = latency.event_time(messages).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(t["count"] for t in tasks) == 600_000
+    assert len(tasks) > 1
+
+
 def test_event_time_and_grace_rule(spark, odd_tables):
     scored = read_table(spark, odd_tables, "scored_events")
     plain = latency.grace_filter(latency.event_time(scored)).toPandas()

@@ -11,9 +11,11 @@ from tillflow.operators.scan import CHUNK, Running, assign_chunks, cluster_keys,
 WINDOW_MS = 60_000
 GRACE_MS = 300_000
 ARRIVAL_COLS = ["msg_ts", "topic_partition", "topic_offset"]
+# Messages that are sorted together.  A task may get several chunks, so they are small.
+CHUNK_ROWS = 250_000
 
 
-def event_time(messages: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFrame:
+def event_time(messages: DataFrame, rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
     """One row per distinct message, with ``event_ms``: currentTs when it is a valid (>= 0) epoch-ms value; the
     message time when it is missing; for a negative value, the largest event time
     of earlier messages (by offset) in the same topic partition, or the message
@@ -43,7 +45,7 @@ def event_time(messages: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFram
 
 
 def grace_filter(timed: DataFrame, window_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS,
-                 stream_keys: list[str] | None = None, rows_per_chunk: int = 2_000_000) -> DataFrame:
+                 stream_keys: list[str] | None = None, rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
     """Exact replay of the grace rule: in arrival order, stream time is the largest
     event time seen so far (per ``stream_keys`` when given, else over the whole
     stream) and a row is ``dropped`` when its window ends at or before stream time
