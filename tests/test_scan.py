@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.scan import Running, assign_chunks, no_chunks, previous_value, running, totals
+from tillflow.operators.scan import (Running, assign_chunks, cluster_keys, no_chunks, previous_value, running,
+                                     spread_chunks, totals)
 
 rows_strategy = st.lists(
     st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 3), st.one_of(st.none(), st.integers(-50, 50))),
@@ -105,3 +106,11 @@ def test_later_rows_continue_from_totals(spark, rows, chunk, cut):
     prev = df.select("pos", F.lag(F.coalesce("v", F.lit(0))).over(w).alias("prev"))
     assert sorted(got, key=lambda r: r[0]) == sorted((tuple(r) for r in _expected(df).join(prev, "pos").collect()),
                                                     key=lambda r: r[0])
+
+
+def test_chunks_are_spread_over_as_many_tasks_as_they_need(spark):
+    rows = spark.range(4000).select(F.lit(1).alias("k"), F.col("id").alias("v"))
+    chunked, chunking = assign_chunks(rows, ["k"], F.col("v"), rows_per_chunk=100)
+    spread = spread_chunks(chunked, cluster_keys(["k"], chunking), chunking)
+    sizes = spread.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert sizes[0] == 4000 and sizes[1] <= 600

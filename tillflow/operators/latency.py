@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import floor_millis, iso_instant
-from tillflow.operators.scan import CHUNK, Running, assign_chunks, cluster_keys, running
+from tillflow.operators.scan import CHUNK, Running, assign_chunks, cluster_keys, running, spread_chunks
 
 WINDOW_MS = 60_000
 GRACE_MS = 300_000
 ARRIVAL_COLS = ["msg_ts", "topic_partition", "topic_offset"]
-# Messages that are sorted together.  A task may get several chunks, so they are small.
+# Messages that are sorted together.  A task may get a few chunks, so they are small.
 CHUNK_ROWS = 250_000
 
 
@@ -35,7 +35,7 @@ def event_time(messages: DataFrame, rows_per_chunk: int = CHUNK_ROWS) -> DataFra
     chunked, chunking = assign_chunks(staged, ["topic_partition"], F.col("topic_offset"),
                                       rows_per_chunk=rows_per_chunk)
     keys = cluster_keys(["topic_partition"], chunking)
-    clustered = chunked.repartition(*keys)
+    clustered = spread_chunks(chunked, keys, chunking)
     # Redelivered copies share partition, offset and chunk: de-duplicate without a new shuffle.
     clustered = clustered.dropDuplicates([*keys, "topic_offset"])
     scanned = running(clustered, ["topic_partition"], [F.col("topic_offset")],
@@ -57,7 +57,7 @@ def grace_filter(timed: DataFrame, window_ms: int = WINDOW_MS, grace_ms: int = G
     df = timed if stream_keys else timed.withColumn("_stream", F.lit(0))
     chunked, chunking = assign_chunks(df, keys, F.unix_micros("msg_ts"),
                                       rows_per_chunk=rows_per_chunk)
-    clustered = chunked.repartition(*cluster_keys(keys, chunking))
+    clustered = spread_chunks(chunked, cluster_keys(keys, chunking), chunking)
     order = [F.col(c) for c in ARRIVAL_COLS]
     scanned = running(clustered, keys, order,
                       [Running("stream_ms", "max", F.col("event_ms"))], chunking)
