@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from sql_check import assert_same
 from tillflow.operators import latency
 from tillflow.operators.asof import feature_asof_join
 from tillflow.operators.clean import MESSAGE_KEY
+from tillflow.operators.scan import Running, assign_chunks, running
 from tillflow.plans.live import LiveFlow
 from tillflow.plans.training import FlowOptions, TrainingFlow
 from tillflow.tables import read_table
@@ -65,3 +69,21 @@ def test_event_time_and_grace_rule(spark, odd_tables):
     hot = latency.grace_filter(latency.event_time(scored, rows_per_chunk=200),
                                rows_per_chunk=300).toPandas()
     assert_same(hot, plain)
+
+
+def test_sums_over_chunks_keep_all_decimal_places(spark):
+    rows = spark.range(9).select(F.lit("a").alias("k"), "id", F.lit("0.0000000001").cast("decimal(38,10)").alias("money"))
+    cut, chunking = assign_chunks(rows, ["k"], F.col("id"), rows_per_chunk=3)
+    assert chunking.active
+    sums = running(cut, ["k"], [F.col("id")], [Running("total", "sum", F.col("money"))], chunking)
+    assert [r["total"] for r in sums.orderBy("id").collect()] == [Decimal(n).scaleb(-10) for n in range(1, 10)]
+
+
+def test_carries_are_made_of_hot_customers_lines_alone(spark, sf_small):
+    flow = TrainingFlow(read_table(spark, sf_small, "invoice_lines"), read_table(spark, sf_small, "desc_categories"),
+                        FlowOptions(rows_per_chunk=100))
+    assert flow.chunking.active
+    plan = flow.changelog._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"BroadcastHashJoin \[CustomerID#\d+\], \[_hk_0#\d+\], (\w+)", plan)
+    # All lines go through the flow once; the carry of the customers' totals needs the cut ones.
+    assert sorted(joins) == ["Inner", "LeftOuter"]
