@@ -33,7 +33,7 @@ def online_feature_join(events: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def feature_asof_join(events: DataFrame, event_ms: str, changelog: DataFrame,
-                      inclusive: bool = True, rows_per_chunk: int = 2_000_000,
+                      inclusive: bool = True, rows_per_chunk: int = 500_000,
                       max_hot_keys: int = 10_000, arrivals: DataFrame | None = None,
                       message_key: list[str] | None = None) -> DataFrame:
     """Point-in-time join: each event gets the newest changelog row of its customer
