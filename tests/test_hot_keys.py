@@ -71,6 +71,16 @@ def test_event_time_and_grace_rule(spark, odd_tables):
     assert_same(hot, plain)
 
 
+def test_a_cut_stream_is_shuffled_once_by_chunk(spark, sf_small):
+    scored = read_table(spark, sf_small, "scored_events")
+    timed = latency.event_time(scored)
+    hot = latency.grace_filter(timed, rows_per_chunk=300, messages=scored)
+    plan = hot._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+    assert not re.search(r"Exchange hashpartitioning[^\n]*\n[ :+-]*Exchange hashpartitioning", plan)
+    assert_same(hot.toPandas(), latency.grace_filter(timed).toPandas())
+
+
 def test_sums_over_chunks_keep_all_decimal_places(spark):
     rows = spark.range(9).select(F.lit("a").alias("k"), "id", F.lit("0.0000000001").cast("decimal(38,10)").alias("money"))
     cut, chunking = assign_chunks(rows, ["k"], F.col("id"), rows_per_chunk=3)

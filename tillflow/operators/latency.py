@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import floor_millis, iso_instant
-from tillflow.operators.scan import CHUNK, Running, assign_chunks, cluster_keys, running, spread_chunks
+from tillflow.operators.scan import CHUNK, Running, assign_chunks, cluster_keys, running, spread_chunks, window_keys
 
 WINDOW_MS = 60_000
 GRACE_MS = 300_000
@@ -36,27 +36,35 @@ def event_time(messages: DataFrame, rows_per_chunk: int = CHUNK_ROWS) -> DataFra
                                       rows_per_chunk=rows_per_chunk)
     keys = cluster_keys(["topic_partition"], chunking)
     clustered = spread_chunks(chunked, keys, chunking)
-    # Redelivered copies share partition, offset and chunk: de-duplicate without a new shuffle.
-    clustered = clustered.dropDuplicates([*keys, "topic_offset"])
-    scanned = running(clustered, ["topic_partition"], [F.col("topic_offset")],
+    # Redelivered copies share partition, offset and chunk, so the order that the running maximum
+    # needs puts them next to each other.
+    w = Window.partitionBy(*window_keys(["topic_partition"], chunking)).orderBy("topic_offset")
+    offset = F.struct("topic_offset")
+    unique = clustered.withColumn("_is_copy", F.lag(offset).over(w).eqNullSafe(offset)).filter("NOT _is_copy").drop("_is_copy")
+    scanned = running(unique, ["topic_partition"], [F.col("topic_offset")],
                       [Running("_prev_max", "max", F.col("_base"))], chunking)
     return (scanned.withColumn("event_ms", F.coalesce(F.col("_base"), F.col("_prev_max")))
             .drop("_base", "_prev_max", CHUNK, "_hot"))
 
 
 def grace_filter(timed: DataFrame, window_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS,
-                 stream_keys: list[str] | None = None, rows_per_chunk: int = CHUNK_ROWS) -> DataFrame:
+                 stream_keys: list[str] | None = None, rows_per_chunk: int = CHUNK_ROWS,
+                 messages: DataFrame | None = None) -> DataFrame:
     """Exact replay of the grace rule: in arrival order, stream time is the largest
     event time seen so far (per ``stream_keys`` when given, else over the whole
     stream) and a row is ``dropped`` when its window ends at or before stream time
     minus grace.  Adds ``window_start_ms``, ``stream_ms`` and ``dropped``.
 
     The running maximum over the whole stream is a chunked scan over arrival time,
-    so it runs in parallel chunks instead of one task."""
+    so it runs in parallel chunks instead of one task.  ``messages``, from which ``timed`` was
+    made, may be given to find the chunks without computing the event times for that."""
     keys = stream_keys or ["_stream"]
-    df = timed if stream_keys else timed.withColumn("_stream", F.lit(0))
-    chunked, chunking = assign_chunks(df, keys, F.unix_micros("msg_ts"),
-                                      rows_per_chunk=rows_per_chunk)
+    # Always 0, but not a literal: Spark would leave that out of the windows' keys and shuffle anew.
+    zero = F.coalesce(F.col("topic_partition") * 0, F.lit(0))
+    in_stream = lambda rows: rows if stream_keys else rows.withColumn("_stream", zero)
+    df, arrival = in_stream(timed), F.unix_micros("msg_ts")
+    placed = None if messages is None else in_stream(messages).select(*keys, arrival.alias("_pos"))
+    chunked, chunking = assign_chunks(df, keys, arrival, rows_per_chunk=rows_per_chunk, placed=placed)
     clustered = spread_chunks(chunked, cluster_keys(keys, chunking), chunking)
     order = [F.col(c) for c in ARRIVAL_COLS]
     scanned = running(clustered, keys, order,

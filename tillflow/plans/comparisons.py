@@ -56,7 +56,7 @@ def prediction_topic_health(scored: DataFrame) -> DataFrame:
     """Per UTC day and model: messages, redelivered copies, damaged clocks, late messages, and mean
     and 95th percentile of latency over messages whose clock can be read."""
     copies = scored.groupBy(*MESSAGE_KEY).agg((F.count(F.lit(1)) - 1).alias("copies"))
-    graced = latency.grace_filter(latency.event_time(scored))
+    graced = latency.grace_filter(latency.event_time(scored), messages=scored)
     readable = F.col("currentTs") >= 0
     took = F.when(readable, F.col("predictionTs") - F.col("currentTs"))
     messages = graced.join(copies, MESSAGE_KEY).select(
