@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 
+from tillflow.operators import scan
 from tillflow.plans import retail_queries as Q
 
 
@@ -29,6 +31,17 @@ def test_live_flow_shuffles_once_by_customer(spark, sf_small):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_more_lines_make_more_tasks_not_larger_ones(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(scan.spread_rows, "__defaults__", (100,))
+    tasks = {t: math.ceil(Q.read_table(spark, sf_small, t).count() / 100) for t in ("invoice_lines", "live_events")}
+    assert Q.training_flow(spark, sf_small).messages.rdd.getNumPartitions() == tasks["invoice_lines"]
+    assert Q.live_flow(spark, sf_small).messages.rdd.getNumPartitions() == tasks["live_events"]
+    plan = _plan(Q.feature_asof_join_from_tables(spark, sf_small))
+    # Events are dealt like the feature rows, which are not shuffled again.
+    assert set(re.findall(r"hashpartitioning\(CustomerID#\d+, (\d+)\)", plan)) == {str(tasks["invoice_lines"])}
+    assert _data_exchanges(plan, "CustomerID") == 2
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf_small):
     df = Q.drop_missing_keys_from_tables(spark, sf_small).select("CustomerID")
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.features import SERVED_FEATURES
-from tillflow.operators.scan import CHUNK, Running, assign_chunks, cluster_keys, no_chunks, running
+from tillflow.operators.scan import CHUNK, Running, assign_chunks, cluster_keys, no_chunks, running, spread_rows
 
 _ZERO = {"Count": "long", "Sum": "double", "Min": "double", "Max": "double", "Mean": "double",
          "categ_0": "double", "categ_1": "double", "categ_2": "double", "categ_3": "double",
@@ -67,12 +67,13 @@ def feature_asof_join(events: DataFrame, event_ms: str, changelog: DataFrame,
         counted.select("CustomerID", F.unix_micros("available_at")))
     clustered, chunking = assign_chunks(ev.unionByName(fr), ["CustomerID"], F.col("_t"), rows_per_chunk=rows_per_chunk,
                                         max_hot_keys=max_hot_keys, placed=placed)
+    lines = 0 if arrivals is None else arrivals.count()
     if chunking.active:
-        clustered = clustered.repartition(*cluster_keys(["CustomerID"], chunking))
+        clustered = spread_rows(clustered, cluster_keys(["CustomerID"], chunking), lines)
     else:
         # Feature changelogs come partitioned by customer; shuffling only the events the
         # same way lets the union keep that partitioning for the window below.
-        clustered, chunking = no_chunks(ev.repartition("CustomerID").unionByName(fr), ["CustomerID"])
+        clustered, chunking = no_chunks(spread_rows(ev, ["CustomerID"], lines).unionByName(fr), ["CustomerID"])
     order = [F.col("_t"), F.col("_kind"), F.col("_cnt")]
     scanned = running(clustered, ["CustomerID"], order,
                       [Running("_match", "last", F.col("_row"))], chunking)
